@@ -7,7 +7,6 @@ fresh folder of its own, so tests and single-machine runs work unchanged.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,11 +42,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with ``os``."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def ship_code() -> None:
+    """Pickle this package's functions by value, so Python workers run them
+    without the package being installed on the executors."""
+    import sys
 
+    from pyspark import cloudpickle
 
-def ensure_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
+    cloudpickle.register_pickle_by_value(sys.modules["tillcast"])
