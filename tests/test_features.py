@@ -108,3 +108,23 @@ def test_ordered_write(spark, sf001, tmp_path):
     assert keys == sorted(keys)
     assert counts["raw_rows"] == counts["kept_rows"] + counts["dropped_rows"]
     assert features.count() == len(keys)
+
+
+def test_raw_units_csv_roundtrip(spark, odd):
+    import math
+    from collections import Counter
+
+    back = P.raw_units_csv_roundtrip(spark, odd)
+    assert [f.dataType.simpleString() for f in back.schema.fields] == [
+        "date", "int", "bigint", "double", "int", "timestamp"]
+
+    def norm(r):
+        return tuple(None if isinstance(v, float) and math.isnan(v) else v for v in r)
+
+    original = Counter(norm(r) for r in P.read_raw_units(spark, odd).collect())
+    assert Counter(norm(r) for r in back.collect()) == original
+
+
+def test_features_csv_roundtrip(spark, odd):
+    back = P.features_csv_roundtrip(spark, odd).collect()
+    assert sorted(back) == sorted(P.store_day_features_plan(spark, odd).collect())

@@ -21,6 +21,7 @@ from tillcast.operators.cleaning import audit_columns, clean_sales, cleaning_aud
 from tillcast.operators.windows import drop_incomplete, window_features
 from tillcast.schemas import FEATURES_SCHEMA
 from tillcast.session import fresh_dir
+from tillcast.sources.csv_files import read_csv_inferred, read_csv_typed, write_csv
 from tillcast.sources.tables import read_raw_units
 
 log = logging.getLogger(__name__)
@@ -117,3 +118,19 @@ def feature_summary(features: DataFrame, key: str = "store_id") -> DataFrame:
 
 def feature_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_summary(store_day_features_plan(spark, tables_dir))
+
+
+def raw_units_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the raw units as CSV and read them back with inferred types."""
+    path = fresh_dir(spark, "raw_units_csv")
+    write_csv(read_raw_units(spark, tables_dir), path)
+    return read_csv_inferred(spark, path)
+
+
+def features_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the flagship features as CSV ordered by store and date, and read
+    them back with the declared feature schema."""
+    path = fresh_dir(spark, "features_csv")
+    features = build_features(read_raw_units(spark, tables_dir), ordered=True)
+    write_csv(features.sortWithinPartitions("store_id", "date"), path)
+    return read_csv_typed(spark, path, FEATURES_SCHEMA)
