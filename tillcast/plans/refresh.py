@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +30,7 @@ from tillcast.operators.aggregation import daily_totals
 from tillcast.operators.cleaning import clean_sales
 from tillcast.operators.windows import drop_incomplete, window_features
 from tillcast.schemas import FEATURE_COLUMNS, FEATURES_SCHEMA
-from tillcast.session import cut_lineage, fresh_dir
+from tillcast.session import cut_lineage, fresh_dir, path_exists
 from tillcast.sources.tables import read_raw_units
 
 log = logging.getLogger(__name__)
@@ -63,10 +62,7 @@ def _write_stores(df: DataFrame, path: str) -> None:
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
 
 
 def features_from_totals(totals: DataFrame) -> DataFrame:

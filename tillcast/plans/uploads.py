@@ -5,11 +5,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.session import cut_lineage, fresh_dir
+from tillcast.session import cut_lineage, fresh_dir, path_exists
 from tillcast.sources.feed import checked_lines, scan_inferred, scan_typed, valid_rows
 from tillcast.sources.tables import read_raw_units, read_table
 
@@ -22,10 +21,7 @@ INGEST_COLUMNS = (
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def ingest_feed(lines: DataFrame, table_path: str) -> int:
@@ -132,33 +128,37 @@ def sales_candidates(units: DataFrame, checked: DataFrame) -> DataFrame:
 
 
 def upsert_current_sales(
-    candidates: DataFrame, table_path: str, files_per_date: int = 1
+    candidates: DataFrame, table_path: str, files_per_month: int = 1
 ) -> None:
-    """Merge candidates into the current-sales table, partitioned by date.
-
-    Only dates that have candidates are read and rewritten (dynamic
-    partition overwrite); their list is bounded by the calendar. The merged
-    rows are checkpointed before the partitions they were read from are
-    replaced. Merging the same candidates again changes nothing. Rows are
-    clustered by date and ``files_per_date`` hash buckets of store and SKU
-    before the write, so each date gets that many files however many tasks
-    produced the rows.
+    """Merge candidates into the current-sales table, partitioned by month.
+
+    Only months that have candidates are read and rewritten (dynamic
+    partition overwrite); restatements and uploads cover recent weeks, so a
+    merge touches a few months, and the list of months is bounded by the
+    calendar. The merged rows are checkpointed before the partitions they
+    were read from are replaced. Merging the same candidates again changes
+    nothing. Rows are clustered by month and ``files_per_month`` hash
+    buckets of store and SKU before the write, so each month gets that many
+    files however many tasks produced the rows.
     """
     spark = candidates.sparkSession
+    candidates = candidates.withColumn("sale_month", F.trunc("date", "month"))
     existing = read_if_exists(spark, table_path)
     if existing is not None:
-        dates = [r["date"] for r in candidates.select("date").distinct().collect()]
-        current = existing.filter(F.col("date").isin(dates)).select(
+        months = [r["sale_month"] for r in candidates.select("sale_month").distinct().collect()]
+        current = existing.filter(F.col("sale_month").isin(months)).select(
             *[F.col(c).cast(candidates.schema[c].dataType).alias(c) for c in candidates.columns]
         )
         candidates = candidates.unionByName(current)
-    merged = cut_lineage(latest_sales(candidates))
-    bucket = F.pmod(F.xxhash64("store_id", "sku_id"), F.lit(files_per_date))
+    merged = latest_sales(candidates).withColumn("sale_month", F.trunc("date", "month"))
+    if existing is not None:
+        merged = cut_lineage(merged)
+    bucket = F.pmod(F.xxhash64("store_id", "sku_id"), F.lit(files_per_month))
     (
-        merged.repartition("date", bucket)
+        merged.repartition("sale_month", bucket)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
+        .partitionBy("sale_month")
         .parquet(table_path)
     )
 

@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +34,7 @@ from tillcast.operators.cleaning import audit_columns, clean_sales, finish_audit
 from tillcast.operators.windows import drop_incomplete, window_features
 from tillcast.plans.serving import score_requests
 from tillcast.schemas import FEATURE_COLUMNS, FEATURES_SCHEMA, RAW_UNITS_SCHEMA
-from tillcast.session import cut_lineage, ship_code
+from tillcast.session import cut_lineage, path_exists, ship_code
 from tillcast.sources.feed import checked_lines, valid_rows
 
 TOTALS_SCHEMA = T.StructType(
@@ -124,10 +123,9 @@ def upload_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
 
 
 def _read_totals(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(TOTALS_SCHEMA).parquet(path)
-    except AnalysisException:
+    if not path_exists(spark, path):
         return None
+    return spark.read.schema(TOTALS_SCHEMA).parquet(path)
 
 
 def _replace_stores(df: DataFrame, path: str) -> None:
@@ -194,11 +192,10 @@ def read_stream_totals(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def read_stream_features(spark: SparkSession, table_path: str) -> DataFrame:
-    try:
-        stored = spark.read.schema(STORED_FEATURES_SCHEMA).parquet(f"{table_path}/features")
-    except AnalysisException:
+    path = f"{table_path}/features"
+    if not path_exists(spark, path):
         return spark.createDataFrame([], FEATURES_SCHEMA)
-    return stored.select(*FEATURE_COLUMNS)
+    return spark.read.schema(STORED_FEATURES_SCHEMA).parquet(path).select(*FEATURE_COLUMNS)
 
 
 def stream_cleaning_audit(raw: DataFrame, table_path: str, checkpoint: str) -> None:
