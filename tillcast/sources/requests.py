@@ -28,21 +28,23 @@ from tillcast.schemas import FEATURE_ORDER, INT_FEATURES
 
 _TOP = T.StructType([T.StructField("history", T.ArrayType(T.StringType()))])
 _RAW_RECORD = T.StructType([T.StructField(f, T.StringType()) for f in FEATURE_ORDER])
-
-
-def _finite(d: Column) -> Column:
-    return d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
+# The whole body in one parse: records as objects whose fields are read as text.
+_WHOLE = T.StructType([T.StructField("history", T.ArrayType(_RAW_RECORD))])
 
 
 def lenient_double(text: Column) -> Column:
+    """A finite number, or null. NaN compares above infinity, so one
+    comparison rules out NaN and both infinities."""
     d = text.try_cast("double")
-    return F.when(_finite(d), d)
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def lenient_int(text: Column) -> Column:
+    """A whole number that fits 32 bits, or null: the integer cast must give
+    back the same value."""
     d = text.try_cast("double")
-    ok = _finite(d) & (d == F.floor(d)) & d.between(-(2**31), 2**31 - 1)
-    return F.when(ok, d.cast("int"))
+    i = d.try_cast("int")
+    return F.when(i.cast("double") == d, i)
 
 
 def _is_object(text: Column) -> Column:
@@ -75,11 +77,26 @@ def parse_history(elements: Column) -> Column:
 
 
 def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
-    """``request_id, received_at, n_records, history`` per input row."""
-    elements = history_elements(F.col(body))
-    return requests.select(
+    """``request_id, received_at, n_records, history`` per input row.
+
+    Most bodies parse in one pass with every record read as an object. A
+    list holding a non-object element fails that pass; only those rows are
+    parsed again element by element, so such an element reads as a null
+    record without losing its neighbours.
+    """
+    text = F.col(body)
+    whole = F.when(_is_object(text), F.from_json(text, _WHOLE)["history"])
+    parsed = requests.select(
+        "request_id", "received_at", text.alias("_body"), whole.alias("_whole")
+    )
+    elements = history_elements(F.col("_body"))
+    fast = F.transform(F.col("_whole"), lambda r: F.when(r.isNotNull(), typed_record(r)))
+    return parsed.select(
         "request_id",
         "received_at",
-        F.when(elements.isNotNull(), F.size(elements)).cast("int").alias("n_records"),
-        parse_history(elements).alias("history"),
+        F.when(F.col("_whole").isNotNull(), F.size("_whole"))
+        .otherwise(F.when(elements.isNotNull(), F.size(elements)))
+        .cast("int")
+        .alias("n_records"),
+        F.when(F.col("_whole").isNotNull(), fast).otherwise(parse_history(elements)).alias("history"),
     )
