@@ -13,12 +13,12 @@ from tillcast.operators.metrics import forecast_comparison, forecast_errors, nai
 from tillcast.operators.scaling import fit_scaler, standardize
 from tillcast.operators.sequences import build_sequences, holdout_sequences
 from tillcast.operators.split import chronological_split, split_summary
-from tillcast.plans.features import store_day_features_plan
+from tillcast.plans.features import materialized_features
 
 
 def split_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows labelled train or test by the global 60-day cutoff."""
-    return chronological_split(store_day_features_plan(spark, tables_dir))
+    return chronological_split(materialized_features(spark, tables_dir))
 
 
 def test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tillcast.operators.aggregation import daily_totals
 from tillcast.operators.cleaning import audit_columns, clean_sales, cleaning_audit
 from tillcast.operators.windows import drop_incomplete, window_features
 from tillcast.schemas import FEATURES_SCHEMA
-from tillcast.session import fresh_dir
+from tillcast.session import cut_lineage, fresh_dir
 from tillcast.sources.csv_files import read_csv_inferred, read_csv_typed, write_csv
 from tillcast.sources.tables import read_raw_units
 
@@ -86,6 +86,14 @@ def store_day_features_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_features(read_raw_units(spark, tables_dir))
 
 
+def materialized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship features checkpointed once, for jobs that read them more
+    than once (the split's cutoff is an aggregate over the same rows it
+    labels). The raw table is then scanned once; later reads touch only the
+    much smaller feature rows."""
+    return cut_lineage(store_day_features_plan(spark, tables_dir))
+
+
 def store_sku_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features per store and SKU: one series per product listing."""
     return build_features(read_raw_units(spark, tables_dir), keys=("store_id", "sku_id"))

@@ -25,7 +25,7 @@ from tillcast.operators.requests import build_requests, latest_rows, request_bod
 from tillcast.operators.scaling import standardize
 from tillcast.operators.sequences import with_history
 from tillcast.operators.split import chronological_split
-from tillcast.plans.features import store_day_features_plan
+from tillcast.plans.features import materialized_features, store_day_features_plan
 from tillcast.session import fresh_dir
 from tillcast.sources.tables import read_table
 
@@ -67,14 +67,14 @@ def aligned_forecasts(features: DataFrame, state: ModelState) -> DataFrame:
 def score_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deployed model's forecast for every holdout window."""
     state = deployed_state(spark, tables_dir)
-    windows = holdout_windows(store_day_features_plan(spark, tables_dir), state)
+    windows = holdout_windows(materialized_features(spark, tables_dir), state)
     return score_windows(windows, state, keep=("store_id", "date"))
 
 
 def align_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout forecasts beside actual units and the naive 7-row forecast."""
     state = deployed_state(spark, tables_dir)
-    return aligned_forecasts(store_day_features_plan(spark, tables_dir), state)
+    return aligned_forecasts(materialized_features(spark, tables_dir), state)
 
 
 def fixed_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,18 +142,13 @@ def scaled_history(history: str, state: ModelState):
 
 
 def forecast_requests(requests: DataFrame, state: ModelState) -> DataFrame:
+    """One forecast per request; a short request carries no window, so it
+    keeps its row with a null forecast."""
     base = requests.select(
         "store_id",
         "last_date",
         F.date_add("last_date", 1).alias("forecast_date"),
         "short",
-        scaled_history("history", state).alias("x"),
+        F.when(~F.col("short"), scaled_history("history", state)).alias("x"),
     )
-    scored = score_windows(
-        base.filter(~F.col("short")), state, keep=("store_id", "last_date", "forecast_date", "short")
-    )
-    short = base.filter(F.col("short")).select(
-        "store_id", "last_date", "forecast_date", "short",
-        F.lit(None).cast("double").alias("predicted_units"),
-    )
-    return scored.unionByName(short)
+    return score_windows(base, state, keep=("store_id", "last_date", "forecast_date", "short"))
