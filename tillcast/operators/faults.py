@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators.synthetic import FAULT_RATE, uniform
+from tillcast.session import cut_lineage
 
 FAULT_RATE_DEFAULT = FAULT_RATE
 
@@ -73,19 +74,24 @@ def inject_faults(
     clean: DataFrame, rate: float = FAULT_RATE, seed: int = 42, value: str = "units_sold"
 ) -> DataFrame:
     """Set ``floor(k / 2)`` of ``k = floor(rate * n)`` chosen rows to -1 and
-    the rest of them to null; every other value stays as it was."""
+    the rest of them to null; every other value stays as it was.
+
+    The chosen rows (a ``rate`` share of the input) are checkpointed, so
+    splitting them into -1 and null rows reads only them; the full input is
+    read for the count, the bucket counts, the chosen rows and the untouched
+    rows.
+    """
     columns = clean.columns
     n = clean.count()
     k = math.floor(rate * n)
     scored = clean.withColumn("_pick", value_hash(seed, "fault", columns))
-    picked = flag_smallest(scored, "_pick", k, n).withColumnRenamed("chosen", "_faulty")
-    faulty = picked.filter("_faulty").withColumn("_sign", value_hash(seed, "sign", columns))
-    signed = flag_smallest(faulty.drop("_faulty"), "_sign", k // 2, k).withColumnRenamed(
-        "chosen", "_negative"
+    picked = flag_smallest(scored, "_pick", k, n)
+    chosen = cut_lineage(picked.filter(F.col("chosen")).select(*columns))
+    signed = flag_smallest(
+        chosen.withColumn("_sign", value_hash(seed, "sign", columns)), "_sign", k // 2, k
     )
     planted = signed.withColumn(
-        value,
-        F.when(F.col("_negative"), F.lit(-1.0)).otherwise(F.lit(None).cast("double")),
+        value, F.when(F.col("chosen"), F.lit(-1.0)).otherwise(F.lit(None).cast("double"))
     )
-    untouched = picked.filter(~F.col("_faulty"))
+    untouched = picked.filter(~F.col("chosen"))
     return planted.select(*columns).unionByName(untouched.select(*columns))
