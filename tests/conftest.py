@@ -68,6 +68,8 @@ def duck(tables_dir):
 
 
 def _norm(v, places):
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, places) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
