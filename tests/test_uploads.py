@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tillcast.plans import uploads as U
-from tillcast.sources.feed import checked_lines, scan_inferred, scan_typed, valid_rows
+from tillcast.sources.feed import checked_lines, quarantined, scan_inferred, scan_typed, valid_rows
 
 
 def split_cells(line, trim):
@@ -99,6 +99,9 @@ def test_valid_lines_match_reference(spark, data_root, folder):
     checked = checked_lines(lines)
     assert checked.count() == len(list(data_lines(lines.collect())))
     assert checked.filter("reason is null").count() == len(got)
+    bad = quarantined(checked)
+    assert bad.count() == checked.count() - len(got)
+    assert bad.filter("reason is null or line is null").count() == 0
 
 
 def test_inferred_scan_types_and_text(spark, sf001):

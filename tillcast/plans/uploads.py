@@ -14,12 +14,6 @@ from tillcast.sources.tables import read_raw_units, read_table
 
 log = logging.getLogger(__name__)
 
-INGEST_COLUMNS = (
-    "feed_file", "line_no", "line", "uploaded_at", "date", "store_id", "sku_id", "units_sold",
-    "promo_flag", "reason",
-)
-
-
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
