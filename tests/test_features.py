@@ -102,7 +102,10 @@ def test_results_ignore_partitioning(spark, sf001):
 
 
 def test_ordered_write(spark, sf001, tmp_path):
-    features, counts = P.run_feature_job(spark, P.read_raw_units(spark, sf001), str(tmp_path / "f"))
+    features, counts = P.run_feature_job(spark, P.read_raw_units(spark, sf001), str(tmp_path / "f"),
+                                         str(tmp_path / "a"))
+    written = spark.read.parquet(str(tmp_path / "a")).first()
+    assert written.asDict() == cleaning_audit(P.read_raw_units(spark, sf001)).first().asDict()
     keys = [(r.store_id, r.date) for r in
             spark.read.parquet(str(tmp_path / "f")).select("store_id", "date").toLocalIterator()]
     assert keys == sorted(keys)

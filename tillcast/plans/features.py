@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.aggregation import daily_totals
-from tillcast.operators.cleaning import audit_columns, clean_sales, cleaning_audit
+from tillcast.operators.cleaning import audit_columns, clean_sales, cleaning_audit, finish_audit
 from tillcast.operators.windows import drop_incomplete, window_features
 from tillcast.schemas import FEATURES_SCHEMA
 from tillcast.session import cut_lineage, fresh_dir
@@ -57,16 +57,23 @@ def write_features(features: DataFrame, path: str) -> None:
 
 
 def run_feature_job(
-    spark: SparkSession, raw: DataFrame, out_path: str
+    spark: SparkSession, raw: DataFrame, out_path: str, audit_path: str | None = None
 ) -> tuple[DataFrame, dict[str, int]]:
     """Build and write the features table; count raw, kept and dropped rows
-    in the same scan with ``observe`` instead of extra passes."""
+    in the same scan with ``observe`` instead of extra passes. The counts
+    are logged and, with ``audit_path``, written there as a one-row table."""
     audit = Observation("cleaning_audit")
     observed = raw.observe(audit, *audit_columns())
     write_features(build_features(observed, ordered=True), out_path)
-    counts = dict(audit.get)
+    counts = {k: int(v) for k, v in audit.get.items()}
     counts["dropped_rows"] = counts["raw_rows"] - counts["kept_rows"]
     log.info("feature job %s: %s", out_path, counts)
+    if audit_path is not None:
+        row = {k: counts[k] for k in ("raw_rows", "kept_rows", "null_rows", "nan_rows",
+                                      "negative_rows")}
+        finish_audit(spark.createDataFrame([row])).coalesce(1).write.mode("overwrite").parquet(
+            audit_path
+        )
     return spark.read.schema(FEATURES_SCHEMA).parquet(out_path), counts
 
 
@@ -75,8 +82,9 @@ def run_feature_job(
 
 def store_day_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: write store-day features for every store and return them."""
+    run = fresh_dir(spark, "store_day_features")
     features, _ = run_feature_job(
-        spark, read_raw_units(spark, tables_dir), fresh_dir(spark, "store_day_features")
+        spark, read_raw_units(spark, tables_dir), f"{run}/features", f"{run}/cleaning_audit"
     )
     return features
 
