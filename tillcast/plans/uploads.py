@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.operators.panel import append_frames
 from tillcast.session import cut_lineage, fresh_dir, path_exists
 from tillcast.sources.feed import checked_lines, scan_inferred, scan_typed, valid_rows
 from tillcast.sources.tables import read_raw_units, read_table
@@ -60,7 +61,7 @@ def raw_units_with_uploads(spark: SparkSession, tables_dir: str, table_path: str
         "date", "store_id", "sku_id", "units_sold", "promo_flag",
         F.col("uploaded_at").alias("loaded_at"),
     )
-    return read_raw_units(spark, tables_dir).unionByName(uploads)
+    return append_frames(read_raw_units(spark, tables_dir), uploads)
 
 
 def csv_scan_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ def sales_candidates(units: DataFrame, checked: DataFrame) -> DataFrame:
         "feed_file",
         "line_no",
     )
-    return table_rows.unionByName(feed_rows)
+    return append_frames(table_rows, feed_rows)
 
 
 def upsert_current_sales(
