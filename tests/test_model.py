@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tillcast.model import lstm
-from tillcast.model.state import load_state, loaded_tensors, save_state, state_from_tables
+from tillcast.model.state import load_state, loaded_tensors, save_state
 from tillcast.plans import forecasting as P
 
 

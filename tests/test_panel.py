@@ -1,5 +1,3 @@
-import datetime as dt
-
 from tillcast.operators.panel import append_frames, select_series, sort_panel
 from tillcast.plans.features import store_day_features_plan
 from tillcast.plans.uploads import raw_units_with_uploads, ingest_feed

@@ -2,8 +2,6 @@ import datetime as dt
 import os
 import time
 
-import pytest
-
 from tillcast.model.state import state_from_tables
 from tillcast.plans.features import build_features
 from tillcast.plans.serving import score_requests
