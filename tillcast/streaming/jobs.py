@@ -174,9 +174,15 @@ def stream_store_days(
     features_path = f"{table_path}/features"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = upsert_totals(batch, totals_path)
-        if with_features and touched is not None:
-            _replace_stores(drop_incomplete(window_features(touched)), features_path)
+        # The batch's changed totals are read several times below; keep
+        # them rather than re-running the stateful aggregate for each read.
+        batch = batch.persist()
+        try:
+            touched = upsert_totals(batch, totals_path)
+            if with_features and touched is not None:
+                _replace_stores(drop_incomplete(window_features(touched)), features_path)
+        finally:
+            batch.unpersist()
 
     writer = (
         store_day_totals(raw).writeStream.outputMode("update")
