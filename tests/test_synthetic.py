@@ -45,7 +45,7 @@ def test_synthetic_sales_are_repeatable_and_partition_free(spark):
     pairs = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (3, 10), (2, 99)],
                                   "store_id bigint, sku_id bigint")
     dates = date_spine(spark, "2022-01-01", "2022-12-31")
-    grid = panel_grid(pairs, stores, skus, dates)
+    grid = panel_grid(pairs, stores, skus, "2022-01-01", "2022-12-31")
     a = synthesize_sales(grid, seasonal_profile(dates, 2022)).collect()
     b = synthesize_sales(grid.repartition(7), seasonal_profile(dates, 2022)).collect()
     assert len(a) == 3 * 365 and sorted(a) == sorted(b)

@@ -35,12 +35,9 @@ def fit_scaler(train: DataFrame, features: Sequence[str] = FEATURE_ORDER) -> Dat
     return stats.select(F.inline(F.array(*rows)))
 
 
-def scaler_row(scaler: DataFrame, features: Sequence[str] = FEATURE_ORDER) -> DataFrame:
-    """The scaler as one row with ``mean_<feature>`` and ``scale_<feature>``."""
-    return scaler.agg(
-        *[F.max(F.when(F.col("feature") == f, F.col("mean"))).alias(f"mean_{f}") for f in features],
-        *[F.max(F.when(F.col("feature") == f, F.col("scale"))).alias(f"scale_{f}") for f in features],
-    )
+def scaler_values(scaler: DataFrame) -> dict[str, tuple[float, float]]:
+    """The scaler's ``(mean, scale)`` per feature: one small row per feature."""
+    return {r["feature"]: (r["mean"], r["scale"]) for r in scaler.collect()}
 
 
 def standardize(
@@ -49,12 +46,16 @@ def standardize(
     features: Sequence[str] = FEATURE_ORDER,
     keep: Sequence[str] = ("store_id", "date", "split"),
 ) -> DataFrame:
-    """Replace each feature by ``(value - mean) / scale`` in double precision."""
-    joined = df.crossJoin(F.broadcast(scaler_row(scaler, features)))
-    return joined.select(
+    """Replace each feature by ``(value - mean) / scale`` in double precision.
+    The scaler's numbers enter the plan as literals."""
+    values = scaler_values(scaler)
+    return df.select(
         *keep,
         *[
-            ((F.col(f).cast("double") - F.col(f"mean_{f}")) / F.col(f"scale_{f}")).alias(f)
+            (
+                (F.col(f).cast("double") - F.lit(values[f][0]).cast("double"))
+                / F.lit(values[f][1]).cast("double")
+            ).alias(f)
             for f in features
         ],
     )

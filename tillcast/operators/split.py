@@ -8,24 +8,28 @@ from pyspark.sql import functions as F
 from tillcast.schemas import LOOKBACK
 
 
+def split_cutoff(features: DataFrame, holdout_days: int = 60):
+    """The latest date over all series minus ``holdout_days``, or None for
+    no rows: one global aggregate (a partial per task) returning one value."""
+    return features.agg(F.date_sub(F.max("date"), holdout_days).alias("cutoff")).first()["cutoff"]
+
+
 def chronological_split(
     features: DataFrame, holdout_days: int = 60, key: str = "store_id"
 ) -> DataFrame:
     """Label rows ``train`` up to the cutoff and ``test`` after it.
 
-    The cutoff is the latest date over all series minus ``holdout_days``,
-    the same for every series. It is a one-row global aggregate, broadcast
-    to the rows; the shuffles that build ``features`` appear twice in the
-    plan and are reused, so the input is read once. The rows keep their
-    partitioning by series.
+    The cutoff is the same for every series. It is computed first and used
+    as a literal date, so filters on the split reach the input as plain date
+    predicates, and the rows keep their partitioning by series. Callers
+    should pass materialised features, since the cutoff reads them once
+    before the split does.
     """
-    cutoff = features.agg(F.date_sub(F.max("date"), holdout_days).alias("cutoff"))
-    return features.crossJoin(F.broadcast(cutoff)).select(
+    cutoff = F.lit(split_cutoff(features, holdout_days)).cast("date")
+    return features.select(
         *features.columns,
-        F.when(F.col("date") <= F.col("cutoff"), F.lit("train")).otherwise(F.lit("test")).alias(
-            "split"
-        ),
-        F.col("cutoff"),
+        F.when(F.col("date") <= cutoff, F.lit("train")).otherwise(F.lit("test")).alias("split"),
+        cutoff.alias("cutoff"),
     )
 
 

@@ -3,8 +3,8 @@
 Every value is computed on the executors from a row's keys and a seed:
 uniform draws come from ``xxhash64(seed, tag, keys)``, normal draws from two
 uniforms by the Box-Muller transform. A rerun gives the same table however
-the data is partitioned. The calendar (one row per day) is the only side
-that is broadcast; its size is fixed by the date range.
+the data is partitioned. The seasonal profile (one row per day) is the only
+side that is broadcast; its size is fixed by the date range.
 """
 
 from __future__ import annotations
@@ -62,17 +62,25 @@ def seasonal_profile(dates: DataFrame, first_year: int) -> DataFrame:
     )
 
 
-def panel_grid(pairs: DataFrame, stores: DataFrame, skus: DataFrame, dates: DataFrame) -> DataFrame:
-    """Every listed (store, SKU) pair on every day, with base demand
-    ``traffic_factor * popularity``. Pairs whose store or SKU is not in its
-    master table are left out."""
+def panel_grid(
+    pairs: DataFrame,
+    stores: DataFrame,
+    skus: DataFrame,
+    start: str = "2022-01-01",
+    end: str = "2025-12-31",
+) -> DataFrame:
+    """Every listed (store, SKU) pair on every day from ``start`` to ``end``,
+    with base demand ``traffic_factor * popularity``. Pairs whose store or
+    SKU is not in its master table are left out. Each pair row generates its
+    own days, so the grid is spread over the pairs' partitions."""
     listed = (
         pairs.select("store_id", "sku_id").distinct()
         .join(stores.select("store_id", "traffic_factor"), "store_id")
         .join(skus.select("sku_id", "popularity"), "sku_id")
     )
-    return listed.crossJoin(F.broadcast(dates.select("date"))).select(
-        "date",
+    days = F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
+    return listed.select(
+        F.explode(days).alias("date"),
         "store_id",
         "sku_id",
         (F.col("traffic_factor") * F.col("popularity")).cast("double").alias("base"),

@@ -12,6 +12,12 @@ from tillcast.plans.forecasting import align_forecasts
 from tillcast.sources.tables import read_raw_units, read_table
 
 
+_AUDIT_SCHEMA = (
+    "raw_rows bigint, exact_repeat_rows bigint, restated_keys bigint, late_rows bigint, "
+    "unknown_sku_rows bigint, unknown_store_rows bigint"
+)
+
+
 def load_quality_audit(raw: DataFrame, skus: DataFrame, stores: DataFrame) -> DataFrame:
     """One row on how the raw table was loaded: exact repeats (rows beyond
     the first with equal store, SKU, date and load time), restated keys
@@ -47,7 +53,9 @@ def load_quality_audit(raw: DataFrame, skus: DataFrame, stores: DataFrame) -> Da
     strays = raw.select("store_id").join(stores.select("store_id"), "store_id", "left_anti").agg(
         F.count(F.lit(1)).cast("bigint").alias("unknown_store_rows")
     )
-    return totals.crossJoin(orphans).crossJoin(strays)
+    counts = {**totals.first().asDict(), **orphans.first().asDict(), **strays.first().asDict()}
+    spark = raw.sparkSession
+    return spark.createDataFrame([counts], _AUDIT_SCHEMA)
 
 
 def store_gap_audit(clean: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ def listed_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_raw_units(spark, tables_dir).select("store_id", "sku_id"),
         read_table(spark, tables_dir, "store_master"),
         read_table(spark, tables_dir, "sku_master"),
-        date_spine(spark, START, END),
+        START,
+        END,
     )
 
 
