@@ -19,3 +19,10 @@ QUERIES = [
 def test_matches_sql(spark, data_root, folder, sql_name, job):
     tables = f"{data_root}/{folder}"
     assert_same_rows(job(spark, tables), duck(tables), statement("tillcast.plans", sql_name))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sku_backtest_matches_sql(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    assert_same_rows(evaluation.sku_forecast_backtest(spark, tables), duck(tables),
+                     statement("tillcast.plans", "sku_forecast_backtest"))

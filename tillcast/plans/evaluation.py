@@ -13,7 +13,8 @@ from tillcast.operators.metrics import forecast_comparison, forecast_errors, nai
 from tillcast.operators.scaling import fit_scaler, standardize
 from tillcast.operators.sequences import build_sequences, holdout_sequences
 from tillcast.operators.split import chronological_split, split_summary
-from tillcast.plans.features import materialized_features
+from tillcast.plans.features import materialized_features, store_sku_features
+from tillcast.session import cut_lineage
 
 
 def split_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,3 +70,14 @@ def baseline_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast_comparison(
         test_rows(spark, tables_dir), "total_units", "roll_mean_7", "lag_7"
     ).select("mae", "baseline_mae", "improvement_pct")
+
+
+def sku_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store and SKU listing: holdout errors of the trailing 7-row mean
+    and the naive 7-row lag on the same rows, over the store-SKU features.
+    The cutoff is the latest feature date of all listings minus 60 days."""
+    features = cut_lineage(store_sku_features(spark, tables_dir))
+    test = chronological_split(features).filter(F.col("split") == "test")
+    return forecast_comparison(
+        test, "total_units", "roll_mean_7", "lag_7", by=("store_id", "sku_id")
+    )
