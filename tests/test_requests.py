@@ -122,3 +122,22 @@ def test_batch_scoring_one_row_per_request(spark, sf001):
     assert out.filter("error is null and predicted_units_next_day is null").count() == 0
     valid = validate_requests(parse_requests(raw)).filter("valid").count()
     assert out.filter("error is null").count() == valid
+
+
+def test_payloads_are_valid_requests(spark, sf001, tmp_path):
+    from tillcast.operators.requests import build_requests
+    from tillcast.plans.features import store_day_features_plan
+    from tillcast.plans.forecasting import write_request_payloads
+
+    requests = build_requests(store_day_features_plan(spark, sf001))
+    out = write_request_payloads(requests, str(tmp_path / "p"))
+    full = {r.store_id: r for r in requests.filter("not short").collect()}
+    rows = out.collect()
+    assert {r.store_id for r in rows} == set(full)
+    for r in rows:
+        assert json.loads(r.body) == {"history": [rec.asDict() for rec in full[r.store_id].history]}
+        assert (r.first_date, r.last_date) == (full[r.store_id].first_date, full[r.store_id].last_date)
+    lines = spark.read.text(str(tmp_path / "p")).selectExpr(
+        "cast(null as string) as request_id", "cast(null as timestamp) as received_at", "value as body")
+    checked = validate_requests(parse_requests(lines)).collect()
+    assert len(checked) == len(full) and all(c.valid for c in checked)

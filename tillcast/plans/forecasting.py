@@ -100,17 +100,22 @@ def build_requests_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_request_payloads(requests: DataFrame, path: str) -> DataFrame:
-    """Write one JSON request per line and store with full history to
-    ``path``; log the stores left out for short history. Returns the
-    written bodies, read back."""
+    """Write one forecast request per line to ``path`` for every store with
+    full history: a JSON object whose ``history`` lists the records, with the
+    store and first and last dates as extra keys, which request parsing
+    ignores. Stores left out for short history are logged. Returns the
+    written requests, read back, with their ``{"history": [...]}`` body."""
     spark = requests.sparkSession
     short = requests.filter(F.col("short")).select("store_id", "n_records")
-    bodies = request_bodies(requests)
-    bodies.write.mode("overwrite").json(path)
+    documents = requests.filter(~F.col("short")).select(
+        "store_id", "first_date", "last_date", "history"
+    )
+    documents.write.mode("overwrite").json(path)
     for row in short.limit(100).collect():
         log.warning("store %s has only %s feature rows; no request written",
                     row["store_id"], row["n_records"])
-    return spark.read.schema(bodies.schema).json(path)
+    written = spark.read.schema(documents.schema).json(path)
+    return request_bodies(written.withColumn("short", F.lit(False)))
 
 
 def request_payload_build(spark: SparkSession, tables_dir: str) -> DataFrame:
