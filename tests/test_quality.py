@@ -19,3 +19,10 @@ def test_model_store_errors_cover_scored_stores(spark, sf001):
     pooled = fixed_model_backtest(spark, sf001).first()
     assert sum(r.n for r in per_store) == pooled.n
     assert sum(r.mae * r.n for r in per_store) / pooled.n == pytest.approx(pooled.mae)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_promo_lift_matches_sql(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    assert_same_rows(Q.promo_lift_estimate(spark, tables), duck(tables),
+                     statement("tillcast.plans", "promo_lift_estimate"))

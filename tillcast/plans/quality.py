@@ -95,3 +95,25 @@ def model_store_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast_comparison(
         align_forecasts(spark, tables_dir), "actual", "forecast", "baseline", by=("store_id",)
     )
+
+
+def promo_lift(totals: DataFrame) -> DataFrame:
+    """Per store: days with and without a promotion and the mean ratio, over
+    weekdays having both, of average units on promotion days to average
+    units on other days of the same weekday. Two grouped aggregates, the
+    second over at most seven rows per store."""
+    by_day = totals.groupBy("store_id", F.dayofweek("date").alias("dow")).agg(
+        F.avg(F.when(F.col("any_promo") == 1, F.col("total_units"))).alias("promo_avg"),
+        F.avg(F.when(F.col("any_promo") == 0, F.col("total_units"))).alias("plain_avg"),
+        F.count_if(F.col("any_promo") == 1).alias("promo_days"),
+        F.count_if(F.col("any_promo") == 0).alias("plain_days"),
+    )
+    return by_day.groupBy("store_id").agg(
+        F.sum("promo_days").cast("bigint").alias("promo_days"),
+        F.sum("plain_days").cast("bigint").alias("plain_days"),
+        F.avg(F.try_divide(F.col("promo_avg"), F.col("plain_avg"))).alias("promo_lift"),
+    )
+
+
+def promo_lift_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return promo_lift(daily_totals(clean_sales(read_raw_units(spark, tables_dir))))
