@@ -10,10 +10,13 @@ side that is broadcast; its size is fixed by the date range.
 from __future__ import annotations
 
 import math
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.session import cut_lineage
+
 # Demand model parameters.
 ANNUAL_AMPLITUDE = 0.35
 ANNUAL_PHASE = 1.2
@@ -68,18 +71,29 @@ def panel_grid(
     skus: DataFrame,
     start: str = "2022-01-01",
     end: str = "2025-12-31",
+    rows_per_partition: int = 2_000_000,
 ) -> DataFrame:
     """Every listed (store, SKU) pair on every day from ``start`` to ``end``,
     with base demand ``traffic_factor * popularity``. Pairs whose store or
-    SKU is not in its master table are left out. Each pair row generates its
-    own days, so the grid is spread over the pairs' partitions."""
-    listed = (
+    SKU is not in its master table are left out.
+
+    Each pair row generates its own days. The pair list is small, so the
+    shuffle that finds it may be coalesced into very few partitions; it is
+    checkpointed and spread over enough partitions for the expanded grid
+    (about ``rows_per_partition`` rows each) before the days are generated.
+    """
+    listed = cut_lineage(
         pairs.select("store_id", "sku_id").distinct()
         .join(stores.select("store_id", "traffic_factor"), "store_id")
         .join(skus.select("sku_id", "popularity"), "sku_id")
     )
+    n_days = (date.fromisoformat(end) - date.fromisoformat(start)).days + 1
+    parts = max(
+        listed.sparkSession.sparkContext.defaultParallelism,
+        math.ceil(listed.count() * n_days / rows_per_partition),
+    )
     days = F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
-    return listed.select(
+    return listed.repartition(parts).select(
         F.explode(days).alias("date"),
         "store_id",
         "sku_id",
