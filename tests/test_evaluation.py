@@ -95,3 +95,16 @@ def test_metrics_of_no_rows(spark):
     df = spark.createDataFrame([], "a double, f double, b double")
     m = forecast_comparison(df, "a", "f", "b").collect()
     assert len(m) == 1 and m[0].n == 0 and m[0].mae is None and m[0].improvement_pct is None
+
+
+def test_empty_input(spark):
+    from tillcast.operators.split import split_summary
+    from tillcast.plans.features import feature_summary
+
+    empty = feature_rows(spark, {})
+    split = chronological_split(empty)
+    assert split.count() == 0
+    assert sorted(tuple(r) for r in split_summary(split).collect()) == [("test", 0, 0), ("train", 0, 0)]
+    scaler = fit_scaler(split.filter("split = 'train'")).collect()
+    assert len(scaler) == 8 and all(r.mean is None and r.scale is None for r in scaler)
+    assert tuple(feature_summary(empty).first()) == (0, 0)
