@@ -13,6 +13,7 @@ A text is its words in lower case (A to Z only) and one end mark.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,10 +29,11 @@ from tillcast.session import ship_code
 
 #: No word holds a line break, so this stands for the end of a text.
 END = b"\n"
-CLASSES, MEMBERS = 32, 64
+CLASSES, MEMBERS = 32, 32
 SYMBOLS = CLASSES * MEMBERS
 FREQUENT = SYMBOLS // 2
 PAIRS = 1 << 13
+#: Rows of the two tables of weights; both fit 16 bits, which sort fast.
 CLASS_ROWS, MEMBER_ROWS = 2 * (SYMBOLS + 1) + PAIRS, 1 << 14
 #: Words in one dictionary, which bounds what a task holds.
 BLOCK_WORDS = 500_000
@@ -119,7 +121,7 @@ def train(model: Weights, symbols: np.ndarray, starts: np.ndarray, sums: list[np
     squares of a row's earlier gradients, held in ``sums``."""
     classes, members = features(symbols, starts)
     own, member = np.divmod(symbols.astype(np.int64), MEMBERS)
-    step = 1 << 12
+    step = 1 << 14
     for low in range(0, len(symbols), step):
         at = slice(low, low + step)
         n = np.arange(len(own[at]))
@@ -129,7 +131,7 @@ def train(model: Weights, symbols: np.ndarray, starts: np.ndarray, sums: list[np
         ):
             gradient = softmax(bias, weights, rows)
             gradient[n, target] -= 1
-            order = np.argsort(rows, axis=None, kind="stable")
+            order = np.argsort(rows.astype(np.uint16), axis=None, kind="stable")
             sorted_rows = rows.ravel()[order]
             first = np.flatnonzero(np.r_[True, sorted_rows[1:] != sorted_rows[:-1]])
             total = np.add.reduceat(gradient[order % len(n)], first, axis=0)
@@ -145,7 +147,7 @@ def encoded_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        known: dict[bytes, int] = {}
+        known = numbered()
         seen = np.zeros(0, np.int64)
 
         def dictionary() -> pa.RecordBatch:
@@ -160,9 +162,6 @@ def encoded_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             for text, out in zip(batch.column("text").to_pylist(), held, strict=True):
                 words = text.lower().split()
                 words.append(END)
-                for word in words:
-                    if word not in known:
-                        known[word] = len(known)
                 numbers = np.fromiter(map(known.__getitem__, words), np.int32, len(words))
                 if not out:
                     if len(seen) < len(known):
@@ -174,7 +173,7 @@ def encoded_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             if len(known) > BLOCK_WORDS:
                 seen = seen[: len(known)]
                 yield dictionary()
-                known, seen, block = {}, np.zeros(0, np.int64), block + 1
+                known, seen, block = numbered(), np.zeros(0, np.int64), block + 1
         if known:
             seen = seen[: len(known)]
             yield dictionary()
@@ -183,6 +182,13 @@ def encoded_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     return rows.mapInArrow(encode, schema)
 
 
+def numbered() -> defaultdict[bytes, int]:
+    """Gives each new key the next number."""
+    numbers: defaultdict[bytes, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    return numbers
+
+
 def _rows(schema: str, n: int, **columns) -> pa.RecordBatch:
     """A batch of ``n`` rows with ``columns``, the others of ``schema`` null."""
     kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "boolean": pa.bool_()}
