@@ -26,7 +26,7 @@ def test_refresh_equals_full_build(spark, sf001, tmp_path):
     assert sorted(store.features().collect()) == want
     before = files_of(tmp_path / "fs")
     late = raw.filter(F.col("loaded_at") >= F.lit("2025-06-01T00:00:00Z").cast("timestamp"))
-    assert store.refresh(late) == []
+    assert store.refresh(late, batch=1) == 0
     assert files_of(tmp_path / "fs") == before
     assert sorted(store.features().collect()) == want
 
@@ -43,8 +43,40 @@ def test_late_row_rewrites_only_its_store(spark, tmp_path):
     # A late row creating a store-day that was missing, which shifts later lags.
     late = spark.createDataFrame(
         [(start + dt.timedelta(days=10), 1, 1, 500.0, 1, dt.datetime(2022, 4, 1))], RAW_UNITS_SCHEMA)
-    assert store.refresh(late) == [1]
+    assert store.refresh(late, batch=1) == 1
     assert sorted(store.features().collect()) == sorted(build_features(raw.unionByName(late)).collect())
     after = {p: m for p, m in files_of(tmp_path / "fs").items() if "store_id=2" in p}
     assert after == store2_files
-    assert store.refresh(late) == []
+    assert store.refresh(late, batch=1) == 0
+
+
+def rows_of(day_units, loaded, store=1):
+    start = dt.date(2022, 1, 1)
+    return [(start + dt.timedelta(days=i), store, 1, float(u), 0, loaded) for i, u in day_units]
+
+
+def test_new_batch_counts_in_full_whatever_its_load_time(spark, tmp_path):
+    t0 = dt.datetime(2022, 3, 1)
+    raw = spark.createDataFrame(rows_of([(i, 10) for i in range(30)], t0), RAW_UNITS_SCHEMA)
+    store = FeatureStore(spark, str(tmp_path / "fs"))
+    store.build(raw)
+    for batch, loaded in enumerate((t0, t0 - dt.timedelta(days=9)), start=1):
+        more = spark.createDataFrame(rows_of([(29, 5)], loaded), RAW_UNITS_SCHEMA)
+        assert store.refresh(more, batch) == 1
+        raw = raw.unionByName(more)
+        assert sorted(store.features().collect()) == sorted(build_features(raw).collect())
+
+
+def test_interrupted_refresh_is_completed(spark, tmp_path):
+    t0 = dt.datetime(2022, 3, 1)
+    raw = spark.createDataFrame(rows_of([(i, 10) for i in range(30)], t0), RAW_UNITS_SCHEMA)
+    more = spark.createDataFrame(rows_of([(29, 5)], t0), RAW_UNITS_SCHEMA)
+    store = FeatureStore(spark, str(tmp_path / "fs"))
+    store.build(raw)
+    old = store.features_path
+    store.features_path = str(tmp_path / "elsewhere")  # the totals are written, the features are not
+    store.refresh(more, batch=1)
+    store.features_path = old
+    assert store.refresh(more, batch=1) == 1
+    want = sorted(build_features(raw.unionByName(more)).collect())
+    assert sorted(store.features().collect()) == want

@@ -3,26 +3,27 @@
 A feature store is a folder with two tables, both partitioned by
 ``store_id``:
 
-- ``totals``: store-day totals (``total_units``, ``any_promo``) and the load
-  time of the newest raw row folded into the store (``loaded_through``);
-- ``features``: the feature rows, derived from ``totals``, with the
-  ``loaded_through`` of the totals they came from.
-
-A refresh folds newer raw rows into the totals of their stores and
-recomputes those stores' features from the merged totals, so late rows
-change their own day and every later row of the store whose lags or means
-reach it. Only partitions of affected stores are rewritten (dynamic
-partition overwrite); other stores' files are not touched. Because each
-store's totals carry their own high-water mark, and totals and mark are
-written together, running the same refresh again changes nothing, and a
-refresh interrupted between the two tables is completed by the next run.
+- ``totals``: store-day totals (``total_units``, ``any_promo``) and the number
+  of the last batch folded into the store (``batch``);
+- ``features``: the feature rows, derived from ``totals``, with the ``batch``
+  of the totals they came from.
+
+The caller numbers batches upwards. A refresh folds a batch of raw rows into
+the totals of their stores, whatever their load times, unless a store already
+holds that batch or a later one, and recomputes those stores' features from
+the merged totals, so late rows change their own day and every later row of
+the store whose lags or means reach it. Only partitions of affected stores are
+rewritten (dynamic partition overwrite); other stores' files are not touched.
+Because each store's totals carry their batch, and both are written together,
+running the same batch again changes nothing, and a refresh interrupted between
+the two tables is completed by the next run.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,13 +41,13 @@ TOTALS_SCHEMA = T.StructType(
         T.StructField("date", T.DateType()),
         T.StructField("total_units", T.DoubleType()),
         T.StructField("any_promo", T.IntegerType()),
-        T.StructField("loaded_through", T.TimestampType()),
+        T.StructField("batch", T.LongType()),
         T.StructField("store_id", T.LongType()),
     ]
 )
 STORED_FEATURES_SCHEMA = T.StructType(
     [f for f in FEATURES_SCHEMA.fields if f.name != "store_id"]
-    + [T.StructField("loaded_through", T.TimestampType()), T.StructField("store_id", T.LongType())]
+    + [T.StructField("batch", T.LongType()), T.StructField("store_id", T.LongType())]
 )
 
 
@@ -66,18 +67,9 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | N
 
 
 def features_from_totals(totals: DataFrame) -> DataFrame:
-    """Feature rows of whole stores, each keeping its store's mark."""
-    features = drop_incomplete(window_features(totals.drop("loaded_through")))
-    marks = totals.groupBy("store_id").agg(F.max("loaded_through").alias("loaded_through"))
-    return features.join(marks, "store_id")
-
-
-def kept_totals(raw: DataFrame) -> DataFrame:
-    """Daily totals of kept rows plus, per store, the newest load time."""
-    kept = clean_sales(raw)
-    totals = daily_totals(kept)
-    marks = kept.groupBy("store_id").agg(F.max("loaded_at").alias("loaded_through"))
-    return totals.join(marks, "store_id")
+    """Feature rows of whole stores, each keeping its store's batch."""
+    features = drop_incomplete(window_features(totals.drop("batch")))
+    return features.join(totals.groupBy("store_id").agg(F.max("batch").alias("batch")), "store_id")
 
 
 class FeatureStore:
@@ -95,70 +87,62 @@ class FeatureStore:
             return self.spark.createDataFrame([], FEATURES_SCHEMA)
         return stored.select(*FEATURE_COLUMNS)
 
-    def build(self, raw: DataFrame) -> None:
+    def build(self, raw: DataFrame, batch: int = 0) -> None:
         """Write totals and features from ``raw``, replacing their stores."""
-        totals = cut_lineage(kept_totals(raw))
-        _write_stores(totals, self.totals_path)
-        _write_stores(features_from_totals(totals), self.features_path)
+        self._write(daily_totals(clean_sales(raw)).withColumn("batch", F.lit(batch).cast("long")))
 
-    def refresh(self, raw: DataFrame) -> list[int]:
-        """Fold rows loaded after each store's mark into the store's totals and
-        rewrite the features of every store that changed. Returns the stores
-        rewritten."""
+    def refresh(self, raw: DataFrame, batch: int) -> int:
+        """Fold the rows of ``batch`` into the stores that don't hold it yet and
+        rewrite the features of every store that changed. Returns the number
+        of stores rewritten."""
         current = self.totals()
         if current is None:
-            self.build(raw)
-            return []
-        marks = current.groupBy("store_id").agg(F.max("loaded_through").alias("mark"))
-        newer = raw.join(marks, "store_id", "left").filter(
-            F.col("mark").isNull() | (F.col("loaded_at") > F.col("mark"))
-        ).drop("mark")
-        delta = kept_totals(newer)
-        stale = self._stale_stores(marks)
-        stores = sorted(
-            {r["store_id"] for r in delta.select("store_id").distinct().collect()} | stale
+            self.build(raw, batch)
+            return self.totals().select("store_id").distinct().count()
+        held = current.groupBy("store_id").agg(F.max("batch").alias("held"), F.count(F.lit(1)).alias("days"))
+        new = (
+            daily_totals(clean_sales(raw))
+            .join(held, "store_id", "left")
+            .filter(F.col("held").isNull() | (F.col("held") < batch))
+            .drop("held", "days")
+            .withColumn("batch", F.lit(batch).cast("long"))
         )
-        if not stores:
-            return []
-        old = current.filter(F.col("store_id").isin(stores))
-        merged = (
-            old.unionByName(delta)
-            .groupBy("store_id", "date")
-            .agg(
-                F.sum("total_units").alias("total_units"),
-                F.max("any_promo").alias("any_promo"),
+        new = cut_lineage(new)
+        touched = cut_lineage(new.select("store_id").unionByName(self._stale_stores(held)).distinct())
+        stores = touched.count()
+        if stores:
+            of_store = Window.partitionBy("store_id")
+            merged = (
+                current.join(touched, "store_id", "left_semi")
+                .unionByName(new)
+                .groupBy("store_id", "date")
+                .agg(
+                    F.sum("total_units").alias("total_units"),
+                    F.max("any_promo").alias("any_promo"),
+                    F.max("batch").alias("batch"),
+                )
+                .withColumn("batch", F.max("batch").over(of_store))
             )
-        )
-        store_marks = (
-            old.unionByName(delta)
-            .groupBy("store_id")
-            .agg(F.max("loaded_through").alias("loaded_through"))
-        )
-        totals = cut_lineage(merged.join(store_marks, "store_id"))
+            self._write(merged)
+        log.info("refreshed features of %d stores", stores)
+        return stores
+
+    def _write(self, totals: DataFrame) -> None:
+        totals = cut_lineage(totals)
         _write_stores(totals, self.totals_path)
         _write_stores(features_from_totals(totals), self.features_path)
-        log.info("refreshed features of %d stores", len(stores))
-        return stores
 
-    def _stale_stores(self, marks: DataFrame) -> set[int]:
+    def _stale_stores(self, held: DataFrame) -> DataFrame:
         """Stores whose features lag their totals (an interrupted refresh)."""
-        stored = _read(self.spark, self.features_path, STORED_FEATURES_SCHEMA)
-        if stored is None:
-            return {r["store_id"] for r in marks.select("store_id").collect()}
-        feature_marks = stored.groupBy("store_id").agg(F.max("loaded_through").alias("fmark"))
-        lagging = marks.join(feature_marks, "store_id", "left").filter(
-            F.col("fmark").isNull() | (F.col("fmark") < F.col("mark"))
-        )
         # A store whose totals give no feature rows (7 or fewer days) has no
         # feature partition; it is not stale, just short.
-        counts = current_days(marks.sparkSession, self.totals_path)
-        lagging = lagging.join(counts.filter(F.col("days") > 7), "store_id")
-        return {r["store_id"] for r in lagging.select("store_id").collect()}
-
-
-def current_days(spark: SparkSession, totals_path: str) -> DataFrame:
-    totals = spark.read.schema(TOTALS_SCHEMA).parquet(totals_path)
-    return totals.groupBy("store_id").agg(F.count(F.lit(1)).alias("days"))
+        full = held.filter(F.col("days") > 7)
+        stored = _read(self.spark, self.features_path, STORED_FEATURES_SCHEMA)
+        if stored is None:
+            return full.select("store_id")
+        shown = stored.groupBy("store_id").agg(F.max("batch").alias("shown"))
+        lagging = F.col("shown").isNull() | (F.col("shown") < F.col("held"))
+        return full.join(shown, "store_id", "left").filter(lagging).select("store_id")
 
 
 def incremental_refresh(
@@ -169,7 +153,7 @@ def incremental_refresh(
     at = F.to_timestamp(F.lit(cutoff))
     store = FeatureStore(spark, path)
     store.build(raw.filter(F.col("loaded_at") < at))
-    store.refresh(raw.filter(F.col("loaded_at") >= at))
+    store.refresh(raw.filter(F.col("loaded_at") >= at), batch=1)
     return store
 
 
