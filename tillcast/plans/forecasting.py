@@ -7,8 +7,6 @@ the network in Arrow batches and unscales forecasts in the JVM again.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +24,9 @@ from tillcast.operators.scaling import standardize
 from tillcast.operators.sequences import with_history
 from tillcast.operators.split import chronological_split
 from tillcast.plans.features import materialized_features, store_day_features_plan
-from tillcast.session import fresh_dir
+from tillcast.session import cut_lineage, fresh_dir
 from tillcast.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def deployed_state(spark: SparkSession, tables_dir: str) -> ModelState:
     return state_from_tables(
@@ -99,21 +95,25 @@ def build_requests_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_requests(store_day_features_plan(spark, tables_dir))
 
 
+def short_stores_path(path: str) -> str:
+    return f"{path.rstrip('/')}_short_stores"
+
+
 def write_request_payloads(requests: DataFrame, path: str) -> DataFrame:
     """Write one forecast request per line to ``path`` for every store with
     full history: a JSON object whose ``history`` lists the records, with the
     store and first and last dates as extra keys, which request parsing
-    ignores. Stores left out for short history are logged. Returns the
-    written requests, read back, with their ``{"history": [...]}`` body."""
+    ignores. Stores left out for short history go, with their number of
+    feature rows, to the table ``<path>_short_stores``. Returns the written
+    requests, read back, with their ``{"history": [...]}`` body."""
     spark = requests.sparkSession
+    requests = cut_lineage(requests)
     short = requests.filter(F.col("short")).select("store_id", "n_records")
     documents = requests.filter(~F.col("short")).select(
         "store_id", "first_date", "last_date", "history"
     )
     documents.write.mode("overwrite").json(path)
-    for row in short.limit(100).collect():
-        log.warning("store %s has only %s feature rows; no request written",
-                    row["store_id"], row["n_records"])
+    short.write.mode("overwrite").parquet(short_stores_path(path))
     written = spark.read.schema(documents.schema).json(path)
     return request_bodies(written.withColumn("short", F.lit(False)))
 
