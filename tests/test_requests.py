@@ -2,6 +2,7 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillcast.operators.validation import validate_requests
 from tillcast.plans import serving as S
@@ -141,3 +142,52 @@ def test_payloads_are_valid_requests(spark, sf001, tmp_path):
         "cast(null as string) as request_id", "cast(null as timestamp) as received_at", "value as body")
     checked = validate_requests(parse_requests(lines)).collect()
     assert len(checked) == len(full) and all(c.valid for c in checked)
+
+
+# Made-up bodies: one valid request, and what must not pass for JSON.
+RECORD = (
+    '{"total_units": 1.5, "any_promo": 0, "dow": "5.0", "month": 3.0, "lag_1": " 1e3 ", '
+    '"lag_7": "5d", "roll_mean_7": null, "roll_mean_28": true}'
+)
+VALID = '{"history": [' + RECORD + "]}"
+
+
+@pytest.mark.parametrize(
+    ("body", "records"),
+    [
+        (VALID, 1),
+        ("\n\t" + VALID + "\n", 1),
+        (VALID + " junk}", None),
+        (VALID + VALID, None),
+        (VALID + "] x", None),
+        (VALID + "} x", None),
+        (VALID.replace('"', "'"), None),
+        ("[1]", None),
+        ("", None),
+        (None, None),
+    ],
+)
+def test_body_must_be_one_json_object(spark, body, records):
+    sent = spark.createDataFrame([("a", body)], "request_id string, body string")
+    row = parse_requests(sent.withColumn("received_at", F.current_timestamp())).first()
+    assert row.n_records == records
+    if records:
+        assert tuple(row.history[0]) == (1.5, 0, 5, 3, 1000.0, None, None, None)
+
+
+def test_string_holding_an_object_is_no_record(spark):
+    body = json.dumps({"history": [RECORD, json.loads(RECORD), None, 3]})
+    sent = spark.createDataFrame([("a", body)], "request_id string, body string")
+    row = parse_requests(sent.withColumn("received_at", F.current_timestamp())).first()
+    assert [r is None for r in row.history] == [True, False, True, True]
+
+
+def test_every_short_store_is_reported(spark, tmp_path):
+    from tillcast.plans.forecasting import short_stores_path, write_request_payloads
+
+    few = spark.range(101).selectExpr(
+        "id AS store_id", "date'2022-01-01' AS first_date", "date'2022-01-01' AS last_date", "1 AS n_records",
+        "true AS short", "array(named_struct('total_units', 1.0D)) AS history",
+    )
+    write_request_payloads(few, str(tmp_path / "requests"))
+    assert spark.read.parquet(short_stores_path(str(tmp_path / "requests"))).count() == 101

@@ -72,7 +72,7 @@ def scan_typed(lines: DataFrame) -> DataFrame:
         parse_date(c[0]).alias("date"),
         parse_long(c[1]).alias("store_id"),
         parse_long(c[2]).alias("sku_id"),
-        F.when(c[3] != "", c[3].try_cast("double")).alias("units_sold"),
+        F.when(c[3].rlike(NUMBER_TEXT), c[3].try_cast("double")).alias("units_sold"),
         F.when(c[4].rlike(INT_TEXT), c[4].try_cast("int")).alias("promo_flag"),
     )
 

@@ -1,102 +1,60 @@
 """Lenient parsing of raw JSON forecast requests.
 
-A request body is a JSON object whose ``history`` key lists daily records
-of the eight model features. Parsing follows a serving endpoint's lenient
-rules, entirely with Spark's JSON functions:
+A request body is a JSON object whose ``history`` key lists daily records of
+the eight model features. The body must be one JSON value and nothing else but
+white space; fields within it are judged one by one:
 
-- every field is first read as text, so a number, a numeric string, a
-  boolean or a nested value can each be judged on its own;
 - double fields take any finite number, or a string holding one;
-- integer fields take whole finite numbers that fit 32 bits, written as
-  ``3``, ``3.0`` or ``"3"``;
+- integer fields take whole numbers that fit 32 bits, or strings of digits
+  such as ``3`` or ``5.0``, without an exponent;
 - anything else, and a missing field, reads as null. A list element that is
   not an object reads as a null record; extra keys are ignored.
 
-Malformed bodies (truncated, prefixed, trailing text, empty) give a null
-history, never a failed job.
+Malformed bodies (truncated, prefixed, trailing text, single quotes, a key
+twice in one object, empty) give a null history, never a failed job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillcast.schemas import FEATURE_ORDER, INT_FEATURES
 
-_TOP = T.StructType([T.StructField("history", T.ArrayType(T.StringType()))])
-_RAW_RECORD = T.StructType([T.StructField(f, T.StringType()) for f in FEATURE_ORDER])
-# The whole body in one parse: records as objects whose fields are read as text.
-_WHOLE = T.StructType([T.StructField("history", T.ArrayType(_RAW_RECORD))])
-
-
-def lenient_double(text: Column) -> Column:
-    """A finite number, or null. NaN compares above infinity, so one
-    comparison rules out NaN and both infinities."""
-    d = text.try_cast("double")
-    return F.when(F.abs(d) < F.lit(float("inf")), d)
-
-
-def lenient_int(text: Column) -> Column:
-    """A whole number that fits 32 bits, or null: the integer cast must give
-    back the same value."""
-    d = text.try_cast("double")
-    i = d.try_cast("int")
-    return F.when(i.cast("double") == d, i)
-
-
-def _is_object(text: Column) -> Column:
-    t = F.trim(text)
-    return t.startswith("{") & t.endswith("}")
-
-
-def typed_record(raw: Column, features: Sequence[str] = FEATURE_ORDER) -> Column:
-    return F.struct(
-        *[
-            (lenient_int(raw[f]) if f in INT_FEATURES else lenient_double(raw[f])).alias(f)
-            for f in features
-        ]
-    )
-
-
-def history_elements(body: Column) -> Column:
-    """The ``history`` list's elements as JSON text, or null when ``body``
-    is not one JSON object holding a list under ``history``."""
-    return F.when(_is_object(body), F.from_json(body, _TOP)["history"])
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+WHOLE = r"^[+-]?[0-9]+(\.0*)?\z"
 
 
-def parse_history(elements: Column) -> Column:
-    return F.transform(
-        elements,
-        lambda e: F.when(
-            F.ltrim(e).startswith("{"), typed_record(F.from_json(e, _RAW_RECORD))
-        ),
-    )
+def typed_field(record: Column, name: str) -> Column:
+    """One field of a record, a map of JSON values, as its type or null."""
+    text = F.regexp_replace(F.try_variant_get(record[name], "$", "string"), r"^\s+|\s+\z", "")
+    if name in INT_FEATURES:
+        return F.when(text.rlike(WHOLE), text.try_cast("double").try_cast("int"))
+    number = F.when(text.rlike(DECIMAL), text.try_cast("double"))
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
 
 
 def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """``request_id, received_at, n_records, history`` per input row.
 
-    Most bodies parse in one pass with every record read as an object. A
-    list holding a non-object element fails that pass; only those rows are
-    parsed again element by element, so such an element reads as a null
-    record without losing its neighbours.
+    The parser ignores text after the first JSON value, so a body is read as
+    the only element of a list and, again, as the only value of an object: no
+    trailing text can close both.
     """
     text = F.col(body)
-    whole = F.when(_is_object(text), F.from_json(text, _WHOLE)["history"])
-    parsed = requests.select(
-        "request_id", "received_at", text.alias("_body"), whole.alias("_whole")
-    )
-    elements = history_elements(F.col("_body"))
-    fast = F.transform(F.col("_whole"), lambda r: F.when(r.isNotNull(), typed_record(r)))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    closed = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit("}"))).isNotNull()
+    elements = F.when(alone & closed, F.try_variant_get(listed, "$[0].history", "array<variant>"))
+
+    def typed(element: Column) -> Column:
+        record = F.try_variant_get(element, "$", "map<string,variant>")
+        return F.when(record.isNotNull(), F.struct(*[typed_field(record, f).alias(f) for f in FEATURE_ORDER]))
+
+    parsed = requests.select("request_id", "received_at", elements.alias("elements"))
     return parsed.select(
         "request_id",
         "received_at",
-        F.when(F.col("_whole").isNotNull(), F.size("_whole"))
-        .otherwise(F.when(elements.isNotNull(), F.size(elements)))
-        .cast("int")
-        .alias("n_records"),
-        F.when(F.col("_whole").isNotNull(), fast).otherwise(parse_history(elements)).alias("history"),
+        F.when(F.col("elements").isNotNull(), F.size("elements")).cast("int").alias("n_records"),
+        F.transform("elements", typed).alias("history"),
     )
