@@ -15,6 +15,7 @@ from tillcast.operators.sequences import build_sequences, holdout_sequences
 from tillcast.operators.split import chronological_split, split_summary
 from tillcast.plans.features import materialized_features, store_sku_features
 from tillcast.session import cut_lineage
+from tillcast.sources.tables import read_table
 
 
 def split_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,3 +82,34 @@ def sku_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast_comparison(
         test, "total_units", "roll_mean_7", "lag_7", by=("store_id", "sku_id")
     )
+
+
+def feature_drift(holdout: DataFrame, scaler: DataFrame) -> DataFrame:
+    """Mean and deviation of each scaled feature over ``holdout`` against the
+    scaler's. One aggregate over all features; without rows they are null."""
+    names = [r["feature"] for r in scaler.select("feature").collect()]  # the model's inputs
+    found = holdout.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.map_from_arrays(
+            F.array(*[F.lit(n) for n in names]),
+            F.array(*[F.struct(F.avg(n).alias("mean"), F.stddev_pop(n).alias("std")) for n in names]),
+        ).alias("by_feature"),
+    )
+    of_feature = F.col("by_feature")[F.col("feature")]
+    scale = F.when(F.col("scale") != 0, F.col("scale"))
+    return scaler.join(F.broadcast(found)).select(
+        "feature",
+        "position",
+        "n",
+        F.col("mean").alias("train_mean"),
+        F.col("scale").alias("train_scale"),
+        of_feature["mean"].alias("holdout_mean"),
+        of_feature["std"].alias("holdout_std"),
+        ((of_feature["mean"] - F.col("mean")) / scale).alias("mean_shift"),
+        (of_feature["std"] / scale).alias("scale_ratio"),
+    )
+
+
+def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the holdout rows lie from what the deployed model was trained on."""
+    return feature_drift(test_rows(spark, tables_dir), read_table(spark, tables_dir, "feature_scalers"))

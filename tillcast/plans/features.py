@@ -22,7 +22,7 @@ from tillcast.operators.windows import drop_incomplete, window_features
 from tillcast.schemas import FEATURES_SCHEMA
 from tillcast.session import cut_lineage, fresh_dir
 from tillcast.sources.csv_files import read_csv_inferred, read_csv_typed, write_csv
-from tillcast.sources.tables import read_raw_units
+from tillcast.sources.tables import read_raw_units, read_table
 
 log = logging.getLogger(__name__)
 
@@ -150,3 +150,16 @@ def features_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = build_features(read_raw_units(spark, tables_dir), ordered=True)
     write_csv(features.sortWithinPartitions("store_id", "date"), path)
     return read_csv_typed(spark, path, FEATURES_SCHEMA)
+
+
+def region_features(raw: DataFrame, stores: DataFrame, region: str) -> DataFrame:
+    """The flagship features of the stores of one region, ignoring case and
+    outer spaces in its name. Raw rows of other stores are left out before
+    anything is totalled."""
+    chosen = stores.filter(F.lower(F.trim("region")) == region.strip().lower()).select("store_id")
+    return build_features(raw.join(chosen, "store_id", "left_semi"))
+
+
+def region_store_features(spark: SparkSession, tables_dir: str, region: str = "North") -> DataFrame:
+    """Features for a regional planner, by default of the region North."""
+    return region_features(read_raw_units(spark, tables_dir), read_table(spark, tables_dir, "store_master"), region)
