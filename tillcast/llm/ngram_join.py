@@ -109,27 +109,28 @@ def similar_sets(threshold: float):
 def document_sets(docs: DataFrame, n: int, threshold: float, runs: int, levels: int) -> DataFrame:
     """Per document with words: a digest of its set, its size and sketch, and
     its paths of each length with the path that each extends."""
-    paths = [f"path{i} array<long>, parent{i} array<long>" for i in range(levels)]
+    paths = ["path0 array<long>", *[f"path{i} array<long>, parent{i} array<long>" for i in range(1, levels)]]
     columns = ["id long", "same binary", "size long", "sketch binary", *paths]
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         seeds = mixed(np.arange(1, runs + 1, dtype=np.uint64))
         for batch in batches:
-            out: list[list] = [[] for _ in range(4 + 2 * levels)]
+            out: list[list] = [[] for _ in range(3 + 2 * levels)]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 tokens = ngram_set(text, known, n)
                 if not len(tokens):
                     continue
                 row = [doc_id, blake2b(tokens.tobytes(), digest_size=16).digest(), len(tokens), sketch(tokens)]
-                path = seeds
-                for _ in range(levels):
+                path, _ = chosen(seeds, tokens, threshold)
+                row.append(path.view(np.int64))
+                for _ in range(1, levels):
                     longer, parent = chosen(path, tokens, threshold)
                     row += [longer.view(np.int64), path[parent].view(np.int64)]
                     path = longer
                 for column, value in zip(out, row, strict=True):
                     column.append(value)
-            kinds = [pa.int64(), pa.binary(), pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * 2 * levels]
+            kinds = [pa.int64(), pa.binary(), pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * (2 * levels - 1)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(out, kinds, strict=True)],
                 names=[c.split()[0] for c in ", ".join(columns).split(", ")],
@@ -143,17 +144,15 @@ def buckets(sets: DataFrame, levels: int, bucket_rows: int) -> DataFrame:
     else those of the longer paths; the longest paths' buckets as they are."""
     found, large = None, None
     for level in range(levels):
-        step = F.explode(F.arrays_zip(f"path{level}", f"parent{level}")).alias("step")
-        rows = sets.select("id", "size", "sketch", step).select(
-            "id",
-            "size",
-            "sketch",
-            F.col(f"step.path{level}").alias("bucket"),
-            F.col(f"step.parent{level}").alias("parent"),
-        )
-        if large is not None:
-            rows = rows.join(large.withColumnRenamed("bucket", "parent"), "parent", "left_semi")
-        rows = rows.select("bucket", "id", "size", "sketch")
+        kept = ("id", "size", "sketch")
+        if large is None:
+            rows = sets.select(F.explode("path0").alias("bucket"), *kept)
+        else:
+            step = F.explode(F.arrays_zip(f"path{level}", f"parent{level}")).alias("step")
+            rows = sets.select(step, *kept).select(
+                F.col(f"step.path{level}").alias("bucket"), F.col(f"step.parent{level}").alias("parent"), *kept
+            )
+            rows = rows.join(large.withColumnRenamed("bucket", "parent"), "parent", "left_semi").drop("parent")
         if level < levels - 1:
             large = cut_lineage(rows.groupBy("bucket").count().where(F.col("count") > bucket_rows).select("bucket"))
             rows = rows.join(large, "bucket", "left_anti").withColumn("last", F.lit(False))
@@ -168,7 +167,7 @@ def similar_documents(
     n: int = 5,
     threshold: float = 0.8,
     recall: float = 0.99999,
-    levels: int = 3,
+    levels: int = 2,
     bucket_rows: int = 256,
 ) -> DataFrame:
     """``(doc_id, class_id, n_links, kept)`` for each document of ``docs``.
@@ -192,7 +191,7 @@ def similar_documents(
     firsts = copies.select(F.col("first").alias("id"), "same")
     single = sets.join(firsts, ["id", "same"], "left_semi").dropDuplicates(["id", "same"])
 
-    found = stored(buckets(stored(single.drop("same"), "ngram-single"), levels, bucket_rows), "ngram-buckets")
+    found = buckets(stored(single.drop("same"), "ngram-single"), levels, bucket_rows)
     near = similar_sketches(threshold)
     small = found.where("not last").withColumnRenamed("bucket", "block")
     maybe = links_in_blocks(small, near).unionByName(
