@@ -183,7 +183,7 @@ def test_secrets_in_layers(spark):
 
 
 def test_personal_data_checks(spark):
-    text = "é mail a.b@c.de, IBAN GB82 WEST 1234 5698 7654 32 card 4111-1111-1111-1111 or 4111111111111112 ip 10.0.0.1 300.1.1.1 +1 (555) 555-0100"
+    text = "é email a.b@c.de, IBAN GB82 WEST 1234 5698 7654 32 card 4111-1111-1111-1111 or 4111111111111112 ip 10.0.0.1 300.1.1.1 +1 (555) 555-0100"
     row = personal_data.personal_data(documents(spark, [(1, text), (2, None)])).orderBy("doc_id").collect()
     found = {kind.name: [text[s.start : s.end] for s in row[0][kind.name]] for kind in personal_data.KINDS}
     assert found == {
