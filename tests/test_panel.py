@@ -1,6 +1,6 @@
 from tillcast.operators.panel import append_frames, select_series, sort_panel
 from tillcast.plans.features import store_day_features_plan
-from tillcast.plans.uploads import raw_units_with_uploads, ingest_feed
+from tillcast.plans.uploads import ingest_feed, ingested_rows, raw_units_with_uploads
 from tillcast.sources.tables import read_raw_units
 
 
@@ -29,6 +29,6 @@ def test_raw_units_with_uploads(spark, sf001, tmp_path):
     lines = spark.read.parquet(f"{sf001}/sales_feed_lines.parquet")
     ingest_feed(lines, str(tmp_path / "u"))
     both = raw_units_with_uploads(spark, sf001, str(tmp_path / "u"))
-    uploaded = spark.read.parquet(str(tmp_path / "u")).filter("status = 'valid'").count()
+    uploaded = ingested_rows(spark, str(tmp_path / "u")).count()
     assert both.count() == read_raw_units(spark, sf001).count() + uploaded
     assert both.schema == read_raw_units(spark, sf001).schema

@@ -92,12 +92,12 @@ def test_upload_stream_equals_batch_ingest(spark, sf001, tmp_path):
     for i, ((name, at), body) in enumerate(sorted(files.items(), key=lambda kv: kv[0][1])):
         micros = int(at.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000) \
             if at.tzinfo is None else int(at.timestamp() * 1_000_000)
-        path = folder / str(micros) / name
+        path = folder / f"uploaded={micros}" / f"feed_file={name}" / "lines.csv"
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text("".join(line + "\n" for line in body), newline="")
     jobs.stream_upload_ingest(jobs.upload_stream(spark, str(folder), 2), str(tmp_path / "t"),
                               str(tmp_path / "c"))
-    got = jobs.ingested_uploads(spark, str(tmp_path / "t")).collect()
+    got = ingested_rows(spark, str(tmp_path / "t")).collect()
     ingest_feed(lines, str(tmp_path / "batch"))
     want = ingested_rows(spark, str(tmp_path / "batch")).collect()
     assert sorted(got) == sorted(want)

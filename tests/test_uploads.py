@@ -3,6 +3,7 @@ import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillcast.plans import uploads as U
 from tillcast.sources.feed import checked_lines, quarantined, scan_inferred, scan_typed, valid_rows
@@ -141,6 +142,36 @@ def test_ingest_is_idempotent_and_quarantines(spark, sf001, tmp_path):
     assert bad.filter("reason is null or line is null").count() == 0
 
 
+def test_valid_lines_join_the_raw_units_once(spark, sf0001, tmp_path):
+    lines = spark.read.parquet(f"{sf0001}/sales_feed_lines.parquet")
+    path = str(tmp_path / "uploads")
+    before = U.read_raw_units(spark, sf0001)
+    valid = valid_rows(checked_lines(lines)).withColumnRenamed("uploaded_at", "loaded_at").select(before.columns)
+    for _ in range(2):
+        U.ingest_feed(lines, path)
+        after = U.raw_units_with_uploads(spark, sf0001, path)
+        assert norm(after.exceptAll(before).collect()) == norm(valid.collect())
+
+
+def test_unfinished_load_is_loaded_again(spark, sf0001, tmp_path):
+    lines = spark.read.parquet(f"{sf0001}/sales_feed_lines.parquet")
+    path = str(tmp_path / "uploads")
+    # Lines of a load that broke off before it was finished, made up for the test.
+    checked_lines(lines).limit(5).withColumn("status", F.lit("valid")).write.partitionBy("status").parquet(
+        f"{path}/lines/load=load-broken")
+    assert U.ingested_rows(spark, path).count() == 0
+    U.ingest_feed(lines, path)
+    assert U.ingested_rows(spark, path).count() == valid_rows(checked_lines(lines)).count()
+
+
+def test_merge_hashes_its_rows(spark, sf0001, capsys):
+    units = U.read_raw_units(spark, sf0001)
+    lines = spark.read.parquet(f"{sf0001}/sales_feed_lines.parquet").limit(0)
+    U.latest_sales(U.sales_candidates(units, checked_lines(lines))).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate(keys=[store_id" in plan and "max_by(units_sold" in plan
+
+
 def test_merge_latest_load_wins(spark, tmp_path):
     ts = dt.datetime
     units = spark.createDataFrame(

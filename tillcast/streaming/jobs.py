@@ -13,7 +13,7 @@ left off without losing or repeating input:
 - request scoring: stateless; responses are appended by the exactly-once
   file sink;
 - upload ingest: every arriving CSV file is split into lines, validated and
-  appended (valid and quarantined lines together) by the file sink.
+  added to the upload table, one load for each micro-batch.
 
 ``run_until_caught_up`` drives a job with an ``availableNow`` trigger: it
 processes everything present, in as many micro-batches as the source's
@@ -22,8 +22,6 @@ per-batch limit gives, and stops.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,9 +31,10 @@ from tillcast.model.state import ModelState
 from tillcast.operators.cleaning import audit_columns, clean_sales, finish_audit
 from tillcast.operators.windows import drop_incomplete, window_features
 from tillcast.plans.serving import score_requests
+from tillcast.plans.uploads import finished_loads, write_load
 from tillcast.schemas import FEATURE_COLUMNS, FEATURES_SCHEMA, RAW_UNITS_SCHEMA
 from tillcast.session import cut_lineage, path_exists, ship_code
-from tillcast.sources.feed import checked_lines, valid_rows
+from tillcast.sources.feed import checked_lines
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -93,29 +92,24 @@ def request_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -
 
 
 def upload_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """CSV uploads landing as ``<folder>/<upload time in epoch microseconds>/<file>``,
-    one row per text line: ``feed_file, line_no, line, uploaded_at``."""
-    # File paths come back as URIs; match on the folder's path part.
-    root = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", "", folder).strip("/") + "/"
+    """CSV uploads landing as ``uploaded=<epoch microseconds>/feed_file=<name>/<any file>``
+    in ``folder``, one row per text line: ``feed_file, line_no, line, uploaded_at``."""
     files = (
-        spark.readStream.format("text")
+        spark.readStream.format("text").schema("value string")
         .option("wholetext", True)
         .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", files_per_batch)
         .load(folder)
-        .select("value", F.col("_metadata.file_path").alias("file_path"))
-    )
-    relative = F.expr(f"substring(file_path, instr(file_path, '{root}') + {len(root)})")
-    with_parts = files.select(
-        "value",
-        F.regexp_extract(relative, r"^([0-9]+)/", 1).alias("micros"),
-        F.regexp_extract(relative, r"^[0-9]+/(.*)$", 1).alias("feed_file"),
+        .select("value", F.col("_metadata.file_path").alias("path"))
     )
+    name = F.regexp_extract("path", "/feed_file=(.*)/[^/]*$", 1)
+    for _ in range(2):  # escaped once as a folder's value and once as a path
+        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     # A final newline ends the last line; it does not start another one.
     text = F.regexp_replace(F.col("value"), "\n\\z", "")
-    return with_parts.select(
-        "feed_file",
-        F.timestamp_micros(F.col("micros").cast("bigint")).alias("uploaded_at"),
+    return files.select(
+        name.alias("feed_file"),
+        F.timestamp_micros(F.regexp_extract("path", "/uploaded=([0-9]+)/feed_file=", 1).cast("bigint")).alias("uploaded_at"),
         F.posexplode(F.split(text, "\n")).alias("pos", "line"),
     ).select(
         "feed_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line", "uploaded_at"
@@ -142,13 +136,13 @@ def upsert_totals(updated: DataFrame, totals_path: str) -> DataFrame | None:
     """Replace the updated store-days' totals, rewriting only their stores.
     Returns the touched stores' full totals, or None for an empty batch."""
     spark = updated.sparkSession
-    stores = [r["store_id"] for r in updated.select("store_id").distinct().collect()]
-    if not stores:
+    stores = cut_lineage(updated.select("store_id").distinct())
+    if stores.isEmpty():
         return None
     current = _read_totals(spark, totals_path)
     merged = updated.select("store_id", "date", "total_units", "any_promo")
     if current is not None:
-        kept = current.filter(F.col("store_id").isin(stores)).join(
+        kept = current.join(stores, "store_id", "left_semi").join(
             merged.select("store_id", "date"), ["store_id", "date"], "left_anti"
         )
         merged = kept.unionByName(merged)
@@ -232,21 +226,12 @@ def stream_request_scoring(
 
 
 def stream_upload_ingest(uploads: DataFrame, table_path: str, checkpoint: str) -> None:
-    """Validate every arriving upload's lines and append them, valid and
-    quarantined, to ``table_path`` partitioned by status."""
-    checked = checked_lines(uploads).withColumn(
-        "status", F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
-    )
-    writer = (
-        checked.writeStream.format("parquet").outputMode("append")
-        .partitionBy("status")
-        .option("checkpointLocation", checkpoint)
-        .option("path", table_path)
-    )
-    run_until_caught_up(writer)
+    """Validate every arriving upload's lines and add them to the upload table
+    at ``table_path``, each micro-batch as one load. A batch that a restart
+    repeats is left out if its load was finished."""
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if finished_loads(batch.sparkSession, table_path).filter(F.col("batch") == batch_id).isEmpty():
+            write_load(checked_lines(batch), table_path, batch_id)
 
-def ingested_uploads(spark: SparkSession, table_path: str) -> DataFrame:
-    """Valid upload rows written by ``stream_upload_ingest``."""
-    table = spark.read.parquet(table_path)
-    return valid_rows(table.filter(F.col("status") == "valid"))
+    run_until_caught_up(uploads.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
