@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from tillcast.operators.synthetic import FAULT_RATE, uniform
 from tillcast.session import cut_lineage
 
-FAULT_RATE_DEFAULT = FAULT_RATE
-
 
 def flag_smallest(
     df: DataFrame, score: str, k: int, n: int, bucket_rows: int = 1_000_000, slack: float = 2.0
@@ -76,16 +74,19 @@ def inject_faults(
     """Set ``floor(k / 2)`` of ``k = floor(rate * n)`` chosen rows to -1 and
     the rest of them to null; every other value stays as it was.
 
-    The chosen rows (a ``rate`` share of the input) are checkpointed, so
-    splitting them into -1 and null rows reads only them; the full input is
-    read for the count, the bucket counts, the chosen rows and the untouched
-    rows.
+    The input is read three times: for the count, for the rows of small hash
+    (about twice as many as are chosen), which are checkpointed and hold all
+    chosen rows, and for the other rows.
     """
     columns = clean.columns
     n = clean.count()
     k = math.floor(rate * n)
     scored = clean.withColumn("_pick", value_hash(seed, "fault", columns))
-    picked = flag_smallest(scored, "_pick", k, n)
+    limit, near, found = 2 * k / n if n else 0.0, None, -1
+    while found < k:
+        near = cut_lineage(scored.filter(F.col("_pick") < limit))
+        limit, below, found = 2 * limit, limit, near.count()
+    picked = flag_smallest(near, "_pick", k, n)
     chosen = cut_lineage(picked.filter(F.col("chosen")).select(*columns))
     signed = flag_smallest(
         chosen.withColumn("_sign", value_hash(seed, "sign", columns)), "_sign", k // 2, k
@@ -93,5 +94,6 @@ def inject_faults(
     planted = signed.withColumn(
         value, F.when(F.col("chosen"), F.lit(-1.0)).otherwise(F.lit(None).cast("double"))
     )
-    untouched = picked.filter(~F.col("chosen"))
-    return planted.select(*columns).unionByName(untouched.select(*columns))
+    untouched = picked.filter(~F.col("chosen")).select(*columns)
+    others = scored.filter(F.col("_pick") >= below).select(*columns)
+    return planted.select(*columns).unionByName(untouched).unionByName(others)

@@ -21,7 +21,7 @@ from tillcast.model.state import (
 from tillcast.operators.metrics import forecast_comparison
 from tillcast.operators.requests import build_requests, latest_rows, request_bodies
 from tillcast.operators.scaling import standardize
-from tillcast.operators.sequences import with_history
+from tillcast.operators.sequences import near_holdout, with_history
 from tillcast.operators.split import chronological_split
 from tillcast.plans.features import materialized_features, store_day_features_plan
 from tillcast.session import cut_lineage, fresh_dir
@@ -48,7 +48,7 @@ def holdout_windows(features: DataFrame, state: ModelState) -> DataFrame:
         state.feature_order,
         keep=("store_id", "date", "split", "actual", "baseline"),
     )
-    windows = with_history(scaled, state.lookback, state.feature_order)
+    windows = with_history(near_holdout(scaled, state.lookback), state.lookback, state.feature_order)
     return windows.filter((F.col("split") == "test") & F.col("x").isNotNull())
 
 

@@ -25,8 +25,8 @@ def load_quality_audit(raw: DataFrame, skus: DataFrame, stores: DataFrame) -> Da
     than a day after their date, and rows naming an unknown SKU or store.
 
     Loads are grouped by (key, load time) and then by key, both with
-    partial aggregation, and the masters are joined as semi/anti joins on
-    their keys, so no key's rows are ever gathered in one place.
+    partial aggregation, and rows are counted per SKU and store before they
+    meet the masters, so no key's rows are ever gathered in one place.
     """
     # Loaded on a UTC day after the day following its date, whatever the
     # session time zone: compare microseconds since the epoch.
@@ -47,12 +47,11 @@ def load_quality_audit(raw: DataFrame, skus: DataFrame, stores: DataFrame) -> Da
         F.count_if(F.col("versions") > 1).cast("bigint").alias("restated_keys"),
         F.coalesce(F.sum("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"),
     )
-    orphans = raw.select("sku_id").join(skus.select("sku_id"), "sku_id", "left_anti").agg(
-        F.count(F.lit(1)).cast("bigint").alias("unknown_sku_rows")
-    )
-    strays = raw.select("store_id").join(stores.select("store_id"), "store_id", "left_anti").agg(
-        F.count(F.lit(1)).cast("bigint").alias("unknown_store_rows")
-    )
+    def unknown(key: str, known: DataFrame) -> DataFrame:
+        rows = raw.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).join(known.select(key), key, "left_anti")
+        return rows.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias(f"unknown_{key.removesuffix('_id')}_rows"))
+
+    orphans, strays = unknown("sku_id", skus), unknown("store_id", stores)
     counts = {**totals.first().asDict(), **orphans.first().asDict(), **strays.first().asDict()}
     spark = raw.sparkSession
     return spark.createDataFrame([counts], _AUDIT_SCHEMA)

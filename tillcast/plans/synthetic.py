@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from tillcast.operators.cleaning import clean_sales
-from tillcast.operators.faults import FAULT_RATE_DEFAULT, inject_faults
+from tillcast.operators.faults import FAULT_RATE, inject_faults
 from tillcast.operators.synthetic import date_spine, panel_grid, seasonal_profile, synthesize_sales
 from tillcast.session import cut_lineage, fresh_dir
 from tillcast.sources.tables import read_raw_units, read_table
@@ -33,7 +33,7 @@ def synthetic_sales(spark: SparkSession, tables_dir: str, seed: int = 42) -> Dat
     # Generated once and checkpointed: choosing the faulty rows reads it
     # several times.
     clean = cut_lineage(sales.select("date", "store_id", "sku_id", "units_sold", "promo_flag"))
-    return inject_faults(clean, FAULT_RATE_DEFAULT, seed)
+    return inject_faults(clean, FAULT_RATE, seed)
 
 
 def synthetic_sales_build(spark: SparkSession, tables_dir: str) -> DataFrame:
