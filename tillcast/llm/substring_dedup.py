@@ -43,7 +43,8 @@ def prefix_starts(prefixes: np.ndarray, window: int) -> np.ndarray:
 
 
 def with_prefixes(texts: DataFrame, window: int) -> DataFrame:
-    """``(id, text_id, prefixes)``: the hashes of each text's prefixes."""
+    """``(id, text_id, prefixes)``: the hashes of each text's prefixes, one for
+    each place where a prefix is chosen."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
@@ -51,7 +52,7 @@ def with_prefixes(texts: DataFrame, window: int) -> DataFrame:
             found = []
             for text in batch.column("text").to_pylist():
                 prefixes = ngram_hashes(known.of(text.split()), PREFIX)
-                found.append(np.unique(prefixes[np.unique(prefix_starts(prefixes, window))]).view(np.int64))
+                found.append(prefixes[np.unique(prefix_starts(prefixes, window))].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:2], pa.array(found, pa.list_(pa.int64()))], names=["id", "text_id", "prefixes"]
             )
@@ -166,7 +167,7 @@ def without_repeats(docs: DataFrame, window: int = 50, group_rows: int = 50_000)
     wanted = (
         single.join(shared, "prefix")
         .groupBy("text_id", "id")
-        .agg(F.collect_list("prefix").alias("repeated"), F.collect_list(F.when(F.col("heavy"), F.col("prefix"))).alias("heavy"))
+        .agg(F.collect_set("prefix").alias("repeated"), F.collect_set(F.when(F.col("heavy"), F.col("prefix"))).alias("heavy"))
     )
     rows = stored(
         suffixes(texts.join(wanted, ["text_id", "id"]).select("id", "text_id", "text", "repeated", "heavy"), window),
