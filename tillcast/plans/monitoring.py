@@ -16,7 +16,7 @@ from tillcast.operators.validation import request_error
 from tillcast.plans.features import store_day_features_plan
 from tillcast.plans.forecasting import deployed_state, scaled_history
 from tillcast.schemas import LOOKBACK
-from tillcast.session import spread
+from tillcast.session import cut_lineage, spread
 from tillcast.sources.requests import parse_requests
 from tillcast.sources.tables import read_table
 
@@ -28,12 +28,12 @@ ROUNDING = 0.01
 
 def asked_histories(requests: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
     """``request_id, received_at, asked, history`` of every request; ``asked``
-    identifies equal histories. Both are null for an invalid request."""
+    identifies equal histories. Both are null for an invalid request. Bodies
+    are parsed once and the result checkpointed, as it is read twice."""
     parsed = parse_requests(requests)
     valid = request_error(F.col("history"), F.col("n_records"), lookback).isNull()
-    return parsed.select("request_id", "received_at", F.when(valid, F.col("history")).alias("history")).withColumn(
-        "asked", F.when(F.col("history").isNotNull(), F.xxhash64("history"))
-    )
+    histories = parsed.select("request_id", "received_at", F.when(valid, F.col("history")).alias("history"))
+    return cut_lineage(histories.withColumn("asked", F.when(F.col("history").isNotNull(), F.xxhash64("history"))))
 
 
 def stores_of_histories(asked: DataFrame, features: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
