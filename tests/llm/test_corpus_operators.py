@@ -182,6 +182,22 @@ def test_secrets_in_layers(spark):
     assert dict(masked.collect())[4] == "say # and #"
 
 
+def covered(text):
+    """The parts of ``text`` in which a secret is found."""
+    plain, inner, oversized = secret_scan.scan(text, 1 << 25)
+    assert not oversized
+    return {text[start:end] for _, start, end in plain + inner}
+
+
+def test_secret_encoded_twice_in_one_text():
+    # An invented credential.
+    part = base64.b64encode(b"token=abcdef12345 for tests").decode()
+    text = f"first {part} then {part} and %41"
+    spans = sorted(secret_scan.scan(text, 1 << 25)[1])
+    second = text.rindex(part)
+    assert spans == [("assign", 6, 6 + len(part)), ("assign", second, second + len(part))]
+
+
 def test_personal_data_checks(spark):
     text = "é email a.b@c.de, IBAN GB82 WEST 1234 5698 7654 32 card 4111-1111-1111-1111 or 4111111111111112 ip 10.0.0.1 300.1.1.1 +1 (555) 555-0100"
     row = personal_data.personal_data(documents(spark, [(1, text), (2, None)])).orderBy("doc_id").collect()

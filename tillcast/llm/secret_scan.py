@@ -2,9 +2,9 @@
 
 A text is the first layer. Parts of a layer that decode to further text (URL
 escapes, Unicode escapes, base64, and compressed bytes within base64) become
-layers of their own, until none is left to unwrap; a layer met before is not
-unwrapped again. Each layer is scanned, and what is found there is reported at
-the characters of the original text that it came from.
+layers of their own, until none is left to unwrap. Each distinct layer is
+unwrapped and scanned once, and what is found there is reported at all places
+of the original text that it came from.
 """
 
 from __future__ import annotations
@@ -148,24 +148,32 @@ def inner_layers(text: str, most: int) -> Iterator[tuple[str | None, Place | Non
 def scan(text: str, most: int) -> tuple[list[Span], list[Span], bool]:
     """Spans found in ``text`` itself, spans found in inner layers, and whether
     some layer was too large to unwrap."""
-    base = list(found(text))
-    inner: set[Span] = set()
-    known, oversized = {text}, False
-    left: deque[tuple[str, tuple[Place, ...]]] = deque([(text, ())])
+    base = set(found(text))
+    # By layer: its spans, and the layers that hold it with what maps spans there.
+    spans, uses = [set(base)], [[]]
+    known, oversized = {text: 0}, False
+    left = deque([text])
     while left:
-        layer, places = left.popleft()
+        layer = left.popleft()
         for decoded, place in inner_layers(layer, most):
-            oversized |= decoded is None
-            if decoded is None or decoded in known:
+            if decoded is None:
+                oversized = True
                 continue
-            known.add(decoded)
-            back = (place, *places)
-            left.append((decoded, back))
-            for kind, start, end in found(decoded):
-                for step in back:
-                    start, end = step(start, end)
-                inner.add((kind, start, end))
-    return base, list(inner - set(base)), oversized
+            if decoded not in known:
+                known[decoded] = len(spans)
+                spans.append(set(found(decoded)))
+                uses.append([])
+                left.append(decoded)
+            uses[known[decoded]].append((known[layer], place))
+    rising = [(layer, span) for layer, own in enumerate(spans) for span in own]
+    while rising:  # ends also where layers hold each other, as no span rises twice
+        layer, (kind, start, end) = rising.pop()
+        for outer, place in uses[layer]:
+            span = (kind, *place(start, end))
+            if span not in spans[outer]:
+                spans[outer].add(span)
+                rising.append((outer, span))
+    return list(base), list(spans[0] - base), oversized
 
 
 def in_order(spans: list[Span]) -> list[dict]:
