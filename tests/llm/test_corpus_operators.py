@@ -198,6 +198,18 @@ def test_secret_encoded_twice_in_one_text():
     assert spans == [("assign", 6, 6 + len(part)), ("assign", second, second + len(part))]
 
 
+def test_secrets_in_wrapped_base64():
+    # Invented credentials among invented words.
+    filler = prose(7, 300)
+    for data in (gzip.compress(f"{filler} token=abcdef12345 {filler}".encode()), b"x" * 50 + b" token=abcdef12345 " + b"y" * 60):
+        for line_end in ("\n", "\r\n", "\n  "):
+            block = base64.encodebytes(data).decode().strip().replace("\n", line_end)
+            assert block in covered(f"see\n{block}\n\nthe end")
+            assert any(block in part for part in covered(f"key: {block}\nthe end"))
+    values = [base64.b64encode(zlib.compress(b"token=abcdef1234%d" % i)).decode().rstrip("=") for i in range(3)]
+    assert covered("\n".join(["A" * len(values[0]), *values]))
+
+
 def test_personal_data_checks(spark):
     text = "é email a.b@c.de, IBAN GB82 WEST 1234 5698 7654 32 card 4111-1111-1111-1111 or 4111111111111112 ip 10.0.0.1 300.1.1.1 +1 (555) 555-0100"
     row = personal_data.personal_data(documents(spark, [(1, text), (2, None)])).orderBy("doc_id").collect()

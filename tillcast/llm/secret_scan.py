@@ -37,7 +37,12 @@ ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 
 ESCAPED = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Lines of base64; a short last one has its line to itself, as words of a sentence have not.
+BASE64 = re.compile(
+    r"[A-Za-z0-9+/_-]{16,}+(?:\r?\n[\t\x20>]*+[A-Za-z0-9+/_-]{16,}+)*+"
+    r"(?:\r?\n[\t\x20>]*+[A-Za-z0-9+/_-]++(?!=*[\t\x20]+[^\s]))?={0,2}"
+)
+LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 COMPRESSED = ((b"\x1f\x8b", 31), (b"\x78\x01", 15), (b"\x78\x5e", 15), (b"\x78\x9c", 15), (b"\x78\xda", 15))
 
 Span = tuple[str, int, int]
@@ -121,6 +126,32 @@ def unescaped(text: str, escapes: re.Pattern, decode: Callable[[str], str]) -> t
     return "".join([*parts, text[done:]]), place
 
 
+def base64_blocks(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
+    """Runs of base64 and their spans: each line by itself, and lines of one
+    width joined with the shorter one after them. As text may stand before the
+    first line, a narrower first line is also joined with those that follow."""
+    for match in BASE64.finditer(text):
+        lines = list(LINE.finditer(text, *match.span()))
+        widths = [len(line[0]) for line in lines]
+        first = 0
+        while first < len(lines):
+            last = first
+            while last + 1 < len(lines) and widths[last + 1] == widths[first]:
+                last += 1
+            if last + 1 < len(lines) and widths[last + 1] < widths[first]:
+                last += 1
+            span = lines[first].start(), lines[last].end()
+            if last > first:
+                yield "".join(line[0] for line in lines[first : last + 1]), span
+            if first == 1 and widths[0] < widths[1]:
+                yield "".join(line[0] for line in lines[: last + 1]), (lines[0].start(), span[1])
+            for line in lines[first : last + 1]:
+                if len(line[0]) >= 16:
+                    yield line[0], span
+            # A shorter last line may itself be the first of a narrower block.
+            first = last if last > first and widths[last] < widths[first] else last + 1
+
+
 def inner_layers(text: str, most: int) -> Iterator[tuple[str | None, Place | None]]:
     """What ``text`` or parts of it decode to, each with what maps spans there
     to those of ``text``: a span in an unpacked part stands for the whole part.
@@ -129,10 +160,9 @@ def inner_layers(text: str, most: int) -> Iterator[tuple[str | None, Place | Non
         yield unescaped(text, ESCAPED, from_percent)
     if ("\\u" in text or "\\x" in text) and UNICODE.search(text):
         yield unescaped(text, UNICODE, from_escapes)
-    for match in BASE64.finditer(text):
-        run = match[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(run) % 4 == 1:
-            continue
+    for run, span in base64_blocks(text):
+        run = run.rstrip("=").replace("-", "+").replace("_", "/")
+        run = run[: len(run) - (len(run) % 4 == 1)]  # one character alone holds no byte
         data = base64.b64decode(run + "=" * (-len(run) % 4))
         try:
             while (unpacked := expanded(data, most)) is not None:
@@ -142,7 +172,7 @@ def inner_layers(text: str, most: int) -> Iterator[tuple[str | None, Place | Non
             continue
         inner = readable(data)
         if inner is not None:
-            yield inner, lambda start, end, span=match.span(): span
+            yield inner, lambda start, end, span=span: span
 
 
 def scan(text: str, most: int) -> tuple[list[Span], list[Span], bool]:
