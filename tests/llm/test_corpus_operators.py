@@ -3,9 +3,11 @@ ids, extra columns and empty tables, against plain Python versions."""
 
 import base64
 import gzip
+import io
 import math
 import os
 import random
+import tarfile
 import zlib
 from collections import Counter
 
@@ -210,6 +212,22 @@ def test_secrets_in_wrapped_base64():
     assert covered("\n".join(["A" * len(values[0]), *values]))
 
 
+def test_secrets_in_encoded_bytes_that_are_not_plain_text():
+    # An invented credential.
+    secret = "user: é\ntoken = abcdef12345\n"
+    archive = io.BytesIO()
+    with tarfile.open(fileobj=archive, mode="w") as files:
+        member = tarfile.TarInfo("settings.txt")
+        member.size = len(secret.encode("utf-16"))
+        files.addfile(member, io.BytesIO(secret.encode("utf-16")))
+    tar = archive.getvalue()
+    for data in (tar, gzip.compress(tar), secret.encode("utf-16-le"), secret.encode("utf-16-be"), b"\xff\x01" + secret.encode()):
+        part = base64.b64encode(data).decode()
+        assert covered(f"see {part} here") == {part}
+    harmless = base64.b64encode(gzip.compress(tar.replace("token".encode("utf-16-le"), "taken".encode("utf-16-le")))).decode()
+    assert not covered(f"see {harmless} here")
+
+
 def test_personal_data_checks(spark):
     text = "é email a.b@c.de, IBAN GB82 WEST 1234 5698 7654 32 card 4111-1111-1111-1111 or 4111111111111112 ip 10.0.0.1 300.1.1.1 +1 (555) 555-0100"
     row = personal_data.personal_data(documents(spark, [(1, text), (2, None)])).orderBy("doc_id").collect()

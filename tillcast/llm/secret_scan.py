@@ -44,6 +44,7 @@ BASE64 = re.compile(
 )
 LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 COMPRESSED = ((b"\x1f\x8b", 31), (b"\x78\x01", 15), (b"\x78\x5e", 15), (b"\x78\x9c", 15), (b"\x78\xda", 15))
+WIDE = re.compile(rb"(?:[^\0]\0){4,}")
 
 Span = tuple[str, int, int]
 Place = Callable[[int, int], tuple[int, int]]
@@ -87,13 +88,13 @@ def expanded(data: bytes, most: int) -> bytes | None:
     return out if stream.eof else None
 
 
-def readable(data: bytes) -> str | None:
-    """``data`` as text, if it is UTF-8 without control characters."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and not any(c < " " and c not in "\t\n\r" for c in text) else None
+def as_text(data: bytes) -> str:
+    """``data`` with a character for each byte, whatever it holds: all that is
+    looked for is ASCII. Where every second byte is zero, as in UTF-16, the
+    zeros are left out."""
+    if b"\0" in data:
+        data = WIDE.sub(lambda run: run[0][::2], data)
+    return data.decode("latin-1")
 
 
 def from_percent(run: str) -> str:
@@ -170,9 +171,7 @@ def inner_layers(text: str, most: int) -> Iterator[tuple[str | None, Place | Non
         except OverflowError:
             yield None, None
             continue
-        inner = readable(data)
-        if inner is not None:
-            yield inner, lambda start, end, span=span: span
+        yield as_text(data), lambda start, end, span=span: span
 
 
 def scan(text: str, most: int) -> tuple[list[Span], list[Span], bool]:
