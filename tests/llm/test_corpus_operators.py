@@ -2,6 +2,7 @@
 ids, extra columns and empty tables, against plain Python versions."""
 
 import base64
+import bz2
 import gzip
 import io
 import math
@@ -228,6 +229,19 @@ def test_secrets_in_encoded_bytes_that_are_not_plain_text():
     assert not covered(f"see {harmless} here")
 
 
+def test_secrets_in_large_compressed_parts():
+    # An invented credential, plain and encoded, at places around the ends of blocks.
+    part = base64.b64encode(gzip.compress(prose(8, 900).encode() + b" token=abcdef12345")).decode()
+    for secret in ("token=abcdef12345", part):
+        for before in (0, 65_000, 131_060, 300_000):
+            log = b"a line, " * (before // 8) + secret.encode() + b", a line" * 40_000
+            for data in (gzip.compress(log), gzip.compress(gzip.compress(log, 0)), bz2.compress(log)):
+                large = base64.b64encode(data).decode()
+                assert secret_scan.scan(f"see {large} here", 1 << 17) == ([], [("assign", 4, 4 + len(large))], False)
+    whole = base64.b64encode(gzip.compress(b"A" * 1_000_000)).decode()
+    assert secret_scan.scan(whole, 1 << 17) == ([], [("oversized", 0, len(whole))], True)
+
+
 def test_personal_data_checks(spark):
     text = "é email a.b@c.de, IBAN GB82 WEST 1234 5698 7654 32 card 4111-1111-1111-1111 or 4111111111111112 ip 10.0.0.1 300.1.1.1 +1 (555) 555-0100"
     row = personal_data.personal_data(documents(spark, [(1, text), (2, None)])).orderBy("doc_id").collect()

@@ -17,6 +17,7 @@ import zlib
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
@@ -45,6 +46,12 @@ BASE64 = re.compile(
 LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 COMPRESSED = ((b"\x1f\x8b", 31), (b"\x78\x01", 15), (b"\x78\x5e", 15), (b"\x78\x9c", 15), (b"\x78\xda", 15))
 WIDE = re.compile(rb"(?:[^\0]\0){4,}")
+#: Bytes that come out of a stream at once, that a block of them has, and that two blocks share.
+CHUNK, BLOCK, OVERLAP = 1 << 16, 1 << 22, 1 << 16
+#: What an encoded part may consist of, with its line breaks.
+ENCODED = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=%\\ \t\r\n>"
+#: Kind of a part that could not be read whole.
+OVERSIZED = "oversized"
 
 Span = tuple[str, int, int]
 Place = Callable[[int, int], tuple[int, int]]
@@ -65,27 +72,60 @@ def found(text: str) -> Iterator[Span]:
         yield "hex", match.start(), match.end()
 
 
-def expanded(data: bytes, most: int) -> bytes | None:
-    """``data`` decompressed, or None if it is not compressed or breaks off.
-    Raises OverflowError beyond ``most`` bytes."""
-    try:
-        for start, window in COMPRESSED:
-            if data.startswith(start):
-                stream = zlib.decompressobj(window)
-                break
-        else:
-            if data.startswith(b"BZh"):
-                stream = bz2.BZ2Decompressor()
-            elif data.startswith(b"\xfd7zXZ"):
-                stream = lzma.LZMADecompressor()
-            else:
-                return None
-        out = stream.decompress(data, most + 1)
-    except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return None
-    if len(out) > most:
-        raise OverflowError
-    return out if stream.eof else None
+def decompressor(start: bytes):
+    """What unpacks a stream that begins with ``start``, or None if it is not compressed."""
+    for mark, window in COMPRESSED:
+        if start.startswith(mark):
+            return zlib.decompressobj(window)
+    if start.startswith(b"BZh"):
+        return bz2.BZ2Decompressor()
+    return lzma.LZMADecompressor() if start.startswith(b"\xfd7zXZ") else None
+
+
+def unpacked(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """``chunks`` decompressed as far as they can be read, with streams that
+    follow one another. Little goes in at once, so that little comes out."""
+    stream, held = None, b""
+    for piece in (chunk[at : at + 1024] for chunk in chunks for at in range(0, len(chunk), 1024)):
+        held += piece
+        while len(held) >= 6 or (held and stream):  # the longest mark has six bytes
+            stream = stream or decompressor(held)
+            if stream is None:
+                return
+            try:
+                if hasattr(stream, "needs_input"):
+                    yield stream.decompress(held, CHUNK)
+                    while not (stream.eof or stream.needs_input):
+                        yield stream.decompress(b"", CHUNK)
+                else:
+                    yield stream.decompress(held)
+            except (zlib.error, OSError, lzma.LZMAError):
+                return
+            stream, held = (None, stream.unused_data) if stream.eof else (stream, b"")
+
+
+def in_blocks(chunks: Iterator[bytes], most: int) -> Iterator[bytes | None]:
+    """``chunks`` in blocks. Each starts with the end of the one before, from
+    where an encoded part may have begun. None stands where such a part is
+    longer than ``most`` bytes and had to be cut."""
+    held, fresh, size = bytearray(), False, min(BLOCK, most)
+    for chunk in chunks:
+        held += chunk
+        fresh = fresh or bool(chunk)
+        if len(held) < size:
+            continue
+        kept = min(len(held.rstrip(ENCODED)), len(held) - min(OVERLAP, len(held) // 2))
+        if kept < len(held) // 2:
+            if len(held) < most:
+                size = min(2 * len(held), most)
+                continue
+            yield None
+            kept = len(held) - min(OVERLAP, len(held) // 2)
+        yield bytes(held)
+        del held[:kept]
+        fresh, size = False, max(min(BLOCK, most), 2 * len(held))
+    if fresh:
+        yield bytes(held)
 
 
 def as_text(data: bytes) -> str:
@@ -153,60 +193,100 @@ def base64_blocks(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
             first = last if last > first and widths[last] < widths[first] else last + 1
 
 
-def inner_layers(text: str, most: int) -> Iterator[tuple[str | None, Place | None]]:
-    """What ``text`` or parts of it decode to, each with what maps spans there
-    to those of ``text``: a span in an unpacked part stands for the whole part.
-    A part that unpacks to more than ``most`` bytes gives None."""
+def unescaped_layers(text: str) -> Iterator[tuple[str, Place]]:
+    """``text`` without its escapes, and what maps spans there to those of ``text``."""
     if "%" in text and ESCAPED.search(text):
         yield unescaped(text, ESCAPED, from_percent)
     if ("\\u" in text or "\\x" in text) and UNICODE.search(text):
         yield unescaped(text, UNICODE, from_escapes)
-    for run, span in base64_blocks(text):
-        run = run.rstrip("=").replace("-", "+").replace("_", "/")
-        run = run[: len(run) - (len(run) % 4 == 1)]  # one character alone holds no byte
-        data = base64.b64decode(run + "=" * (-len(run) % 4))
-        try:
-            while (unpacked := expanded(data, most)) is not None:
-                data = unpacked
-        except OverflowError:
-            yield None, None
-            continue
-        yield as_text(data), lambda start, end, span=span: span
+
+
+def texts_of(run: str, most: int) -> Iterator[str | None]:
+    """What a run of base64 holds, as it is and unpacked as often as it was
+    compressed, in blocks; None for a part that is too large for one."""
+    run = run.rstrip("=").replace("-", "+").replace("_", "/")
+    run = run[: len(run) - (len(run) % 4 == 1)]  # one character alone holds no byte
+    data = base64.b64decode(run + "=" * (-len(run) % 4))
+    yield as_text(data)
+    start, starts = data[:CHUNK], set()
+    while start not in starts and decompressor(start):  # a stream can unpack to itself
+        starts.add(start)
+        chunks, start = iter([data]), b""
+        for _ in starts:
+            chunks = unpacked(chunks)
+        for block in in_blocks(chunks, most):
+            start = start or (block or b"")[:CHUNK]
+            yield None if block is None else as_text(block)
+
+
+def texts_within(text: str, most: int) -> Iterator[str | None]:
+    for layer, _ in unescaped_layers(text):
+        yield layer
+    for run, _ in base64_blocks(text):
+        yield from texts_of(run, most)
+
+
+def kinds_in(run: str, most: int) -> set[str]:
+    """Kinds of secrets in all layers of a run of base64. One layer of each
+    depth is held at a time, and of those done only digests."""
+    kinds, done = set(), set()
+    left = [texts_of(run, most)]
+    while left:
+        text = next(left[-1], "")
+        if text is None:
+            kinds.add(OVERSIZED)
+        elif text:
+            kinds.update(kind for kind, _, _ in found(text))
+            if "%" in text or "\\" in text or BASE64.search(text):
+                digest = blake2b(text.encode()).digest()
+                if digest not in done:
+                    done.add(digest)
+                    left.append(texts_within(text, most))
+        else:
+            left.pop()
+    return kinds
 
 
 def scan(text: str, most: int) -> tuple[list[Span], list[Span], bool]:
     """Spans found in ``text`` itself, spans found in inner layers, and whether
-    some layer was too large to unwrap."""
+    some part was too large to read whole; such a part has a span too."""
     base = set(found(text))
+    parts: dict[str, set[str]] = {}
+
+    def spans_in(layer: str) -> set[Span]:
+        """A secret in an encoded part stands for the whole part."""
+        spans = set(found(layer))
+        for run, span in base64_blocks(layer):
+            if run not in parts:
+                parts[run] = kinds_in(run, most)
+            spans.update((kind, *span) for kind in parts[run])
+        return spans
+
     # By layer: its spans, and the layers that hold it with what maps spans there.
-    spans, uses = [set(base)], [[]]
-    known, oversized = {text: 0}, False
+    spans, uses, known = [spans_in(text)], [[]], {text: 0}
     left = deque([text])
     while left:
         layer = left.popleft()
-        for decoded, place in inner_layers(layer, most):
-            if decoded is None:
-                oversized = True
-                continue
+        for decoded, place in unescaped_layers(layer):
             if decoded not in known:
                 known[decoded] = len(spans)
-                spans.append(set(found(decoded)))
+                spans.append(spans_in(decoded))
                 uses.append([])
                 left.append(decoded)
             uses[known[decoded]].append((known[layer], place))
     rising = [(layer, span) for layer, own in enumerate(spans) for span in own]
-    while rising:  # ends also where layers hold each other, as no span rises twice
+    while rising:
         layer, (kind, start, end) = rising.pop()
         for outer, place in uses[layer]:
             span = (kind, *place(start, end))
             if span not in spans[outer]:
                 spans[outer].add(span)
                 rising.append((outer, span))
-    return list(base), list(spans[0] - base), oversized
+    return list(base), list(spans[0] - base), any(OVERSIZED in kinds for kinds in parts.values())
 
 
 def in_order(spans: list[Span]) -> list[dict]:
-    spans = sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
+    spans = sorted(spans, key=lambda s: (s[1], (*KINDS, OVERSIZED).index(s[0]), s[2]))
     return [{"kind": kind, "start": start, "end": end} for kind, start, end in spans]
 
 
@@ -215,8 +295,9 @@ def secrets(docs: DataFrame, most_unpacked: int = 1 << 25) -> DataFrame:
 
     ``plain`` lists the spans ``(kind, start, end)`` found in the text itself,
     ``decoded`` those found only in layers within it; both count characters,
-    end exclusive. A single compressed part that unpacks to more than
-    ``most_unpacked`` bytes is not unwrapped and marks the row ``oversized``.
+    end exclusive. Compressed parts are read in blocks, whatever their size. One
+    that holds a further encoded part of more than ``most_unpacked`` bytes is a
+    span of the kind ``oversized``, as is its row, since that part is read in pieces.
     Every row has a result; null and empty texts hold nothing.
     """
     ship_code()
