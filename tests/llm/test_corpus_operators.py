@@ -145,6 +145,12 @@ def test_base_score_and_gain_on_held_out(spark, texts):
         assert math.isfinite(r.score) and r.score < 0
 
 
+def test_a_thousand_frequent_words_have_symbols_of_their_own(spark):
+    words = spark.range(1500).select(F.col("id").cast("string").cast("binary").alias("word"), (2000 - F.col("id")).alias("count"), F.lit(True).alias("first"))
+    symbols = Counter(r.symbol for r in language_model.symbols_of(words).collect() if int(r.word) < 1024)
+    assert len(symbols) == 1024
+
+
 def test_embedding_links_match_all_pairs(spark):
     draw = np.random.default_rng(5)
     centres = draw.standard_normal((20, 64))

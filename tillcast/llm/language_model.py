@@ -29,7 +29,7 @@ from tillcast.session import ship_code
 
 #: No word holds a line break, so this stands for the end of a text.
 END = b"\n"
-CLASSES, MEMBERS = 32, 32
+CLASSES, MEMBERS = 32, 64
 SYMBOLS = CLASSES * MEMBERS
 FREQUENT = SYMBOLS // 2
 PAIRS = 1 << 13
@@ -121,7 +121,7 @@ def train(model: Weights, symbols: np.ndarray, starts: np.ndarray, sums: list[np
     squares of a row's earlier gradients, held in ``sums``."""
     classes, members = features(symbols, starts)
     own, member = np.divmod(symbols.astype(np.int64), MEMBERS)
-    step = 1 << 14
+    step = 1 << 12
     for low in range(0, len(symbols), step):
         at = slice(low, low + step)
         n = np.arange(len(own[at]))
