@@ -260,6 +260,14 @@ def test_personal_data_checks(spark):
     assert not any(row[1][kind.name] for kind in personal_data.KINDS)
 
 
+def test_account_numbers_before_words_and_each_other(spark):
+    # Example numbers as printed in descriptions of the format.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "SE4550000000058398257466"]
+    text = f"{numbers[0]} BIC {numbers[1]} {numbers[2]} 2027 {numbers[3]} EUR"
+    row = personal_data.personal_data(documents(spark, [(1, text)])).first()
+    assert [text[s.start : s.end] for s in row.account] == numbers
+
+
 def test_quality_on_held_out_texts(spark):
     texts = [(i, prose(i, 60) if i % 2 else "buy " * 20 + prose(i, 20)) for i in range(400)] + [(900, None)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")

@@ -46,6 +46,30 @@ def is_address(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: part.rlike("^0*(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})$"))
 
 
+#: Countries by the length of their account numbers.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR", 27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+
+
+def account_pattern() -> str:
+    """Groups of four with single spaces or none: as many characters as the
+    country's numbers have, so that a word after them stays out; for other
+    countries and lengths all groups that follow."""
+    ends = r"(?![A-Za-z0-9])"
+    group = r"(?:\x20?[A-Z0-9]{4})"
+    known = [
+        rf"(?:{codes})[0-9]{{2}}{group}{{{length // 4 - 1}}}" + (rf"\x20?[A-Z0-9]{{{length % 4}}}" if length % 4 else "") + ends
+        for length, codes in ACCOUNT_LENGTHS.items()
+    ]
+    other = rf"[A-Z]{{2}}[0-9]{{2}}{group}{{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?{ends}"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})"
+
+
 @dataclass(frozen=True)
 class Kind:
     """How one kind of personal data is found.
@@ -84,7 +108,7 @@ KINDS = (
     ),
     Kind(
         "account",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        account_pattern(),
         is_account, "", "iban|account|bank|transfer", 0.8,
     ),
 )
