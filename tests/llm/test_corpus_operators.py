@@ -80,6 +80,20 @@ def test_similar_documents_match_all_pairs(spark, texts):
         assert [got[i].class_id for i in (1, 2, 3, 4, 5, 8, 9, 10, 11, 12)] == [1, 1, 1, 1, 5, 8, 9, 10, 10, 12]
 
 
+def test_chance_of_a_shared_path():
+    draw = np.random.default_rng(3)
+    whole = np.unique(draw.integers(0, 1 << 63, 100).astype(np.uint64))
+    part = whole[:80]
+    for levels in (1, 2):
+        shared = 0
+        for seed in draw.integers(0, 1 << 63, 3000).astype(np.uint64):
+            paths = [np.array([seed])] * 2
+            for _ in range(levels):
+                paths = [ngram_join.chosen(p, tokens, 0.8)[0] for p, tokens in zip(paths, (whole, part), strict=True)]
+            shared += bool(np.intersect1d(*paths).size)
+        assert shared / 3000 == pytest.approx(ngram_join.shared_in_run(levels), abs=0.04)
+
+
 def test_repeats_match_all_windows(spark, texts):
     def order(i):
         return math.inf if i is None else i

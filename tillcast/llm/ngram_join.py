@@ -25,8 +25,15 @@ from tillcast.llm.words import WordHashes, binaries, mixed, ngram_hashes, with_t
 from tillcast.session import cut_lineage, ship_code
 
 BINS = 64
-#: Least chance that two sets at the threshold share a bucket in one run.
-SHARED_IN_RUN = 1 - math.exp(-1)
+
+
+def shared_in_run(levels: int) -> float:
+    """Least chance that two sets at the threshold share a path of ``levels``
+    steps in one run: on average they share one choice at each step."""
+    chance = 1.0
+    for _ in range(levels):
+        chance = 1 - math.exp(-chance)
+    return chance
 
 
 def ngram_set(text: bytes, known: WordHashes, n: int) -> np.ndarray:
@@ -175,14 +182,14 @@ def similar_documents(
     ``class_id`` is the smallest doc_id reachable by links, ``n_links`` the
     number of other documents linked directly, ``kept`` marks one document of
     each class. ``recall`` sets the number of runs from the chance that one run
-    finds a pair at the threshold.
+    finds a pair at the threshold by its longest paths.
 
     Rows without a doc_id are left out. Rows that repeat a doc_id are one
     document, linked through each of its texts. A text without words links
     with nothing; one of fewer than ``n`` words only with texts of the same words.
     """
     ship_code()
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - SHARED_IN_RUN))
+    runs = math.ceil(math.log(1 - recall) / math.log(1 - shared_in_run(levels)))
     sets = stored(document_sets(docs, n, threshold, runs, levels), "ngram-sets")
     copies = sets.select("id", "same").distinct().groupBy("same").agg(
         F.min("id").alias("first"), F.count("*").alias("copies")
