@@ -67,6 +67,14 @@ def test_new_batch_counts_in_full_whatever_its_load_time(spark, tmp_path):
         assert sorted(store.features().collect()) == sorted(build_features(raw).collect())
 
 
+def test_rows_without_a_load_time_count(spark, tmp_path):
+    loaded = [None, dt.datetime(2022, 3, 1), dt.datetime(2022, 5, 1)]
+    rows = [row for i in range(30) for row in rows_of([(i, 10)], loaded[i % 3])]
+    raw = spark.createDataFrame(rows, RAW_UNITS_SCHEMA)
+    store = incremental_refresh(spark, raw, str(tmp_path / "fs"), "2022-04-01T00:00:00Z")
+    assert sorted(store.features().collect()) == sorted(build_features(raw).collect())
+
+
 def test_interrupted_refresh_is_completed(spark, tmp_path):
     t0 = dt.datetime(2022, 3, 1)
     raw = spark.createDataFrame(rows_of([(i, 10) for i in range(30)], t0), RAW_UNITS_SCHEMA)

@@ -148,11 +148,11 @@ class FeatureStore:
 def incremental_refresh(
     spark: SparkSession, raw: DataFrame, path: str, cutoff: str
 ) -> FeatureStore:
-    """Build the store from rows loaded before ``cutoff`` and refresh it with
-    the rows loaded at or after it."""
+    """Build the store from rows loaded before ``cutoff``, or without a load
+    time, and refresh it with the rows loaded at or after it."""
     at = F.to_timestamp(F.lit(cutoff))
     store = FeatureStore(spark, path)
-    store.build(raw.filter(F.col("loaded_at") < at))
+    store.build(raw.filter(F.col("loaded_at").isNull() | (F.col("loaded_at") < at)))
     store.refresh(raw.filter(F.col("loaded_at") >= at), batch=1)
     return store
 
