@@ -12,7 +12,7 @@ that the ids stand for.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ from tillcast.session import ship_code
 
 #: Pre-tokens: English endings, words, numbers, other characters, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of at least this many blanks are encoded apart.
+LONG_RUN = 10_000
 
 
 class Codec:
@@ -35,23 +37,50 @@ class Codec:
             self.ranks = spark.sparkContext.broadcast(file.read())
         self.pattern = pattern
 
-    def encoding(self):
+    def token_ids(self) -> dict[bytes, int]:
+        pairs = (line.split() for line in self.ranks.value.splitlines() if line.strip())
+        return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+    def encoding(self, pattern: str | None = None):
         import tiktoken
 
-        pairs = (line.split() for line in self.ranks.value.splitlines() if line.strip())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        return tiktoken.Encoding("ranks", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "ranks", pat_str=pattern or self.pattern, mergeable_ranks=self.token_ids(), special_tokens={}
+        )
+
+    def ids(self) -> Callable[[str], np.ndarray]:
+        """A function from a text to its ids, special tokens read as plain text.
+
+        The pattern's search for the last of many blanks needs memory for each.
+        All but the last blank of a long run, or the whole run at the end of a
+        text, are one pre-token, so they are encoded apart.
+        """
+        import regex
+
+        encoding, blanks = self.encoding(), None
+        long_run = regex.compile(r"\s{%d,}" % LONG_RUN)
+
+        def encode(text: str) -> np.ndarray:
+            nonlocal blanks
+            parts, done = [], 0
+            for run in long_run.finditer(text) if len(text) >= LONG_RUN else ():
+                blanks = blanks or self.encoding(r"\s+")
+                end = run.end() - (run.end() < len(text))
+                parts.append(encoding.encode_to_numpy(text[done : run.start()], disallowed_special=()))
+                parts.append(blanks.encode_to_numpy(text[run.start() : end], disallowed_special=()))
+                done = end
+            last = encoding.encode_to_numpy(text[done:], disallowed_special=())
+            return np.concatenate([*parts, last]) if parts else last
+
+        return encode
 
     def encoder(self, keys: int):
         """Takes the last column of each batch, a text, to ids as unsigned 32-bit integers."""
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoding = self.encoding()
+            ids_of = self.ids()
             for batch in batches:
-                ids = binaries(
-                    encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
-                    for text in batch.column(keys).to_pylist()
-                )
+                ids = binaries(ids_of(text).astype("<u4").tobytes() for text in batch.column(keys).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[:keys], ids], names=[*batch.schema.names[:keys], "ids"]
                 )

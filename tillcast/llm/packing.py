@@ -44,7 +44,7 @@ def cut_documents(docs: DataFrame, codec: Codec, end_id: int, capacity: int) ->
     schema = "doc_id long, start long, length long, doc_tokens long, task long, number long, ids binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, lengths = codec.encoding(), class_lengths(capacity)
+        ids_of, lengths = codec.ids(), class_lengths(capacity)
         end = np.array([end_id], "<u4")
         placed = dict.fromkeys(lengths.tolist(), 0)
         task = TaskContext.get().partitionId()
@@ -53,7 +53,7 @@ def cut_documents(docs: DataFrame, codec: Codec, end_id: int, capacity: int) ->
                 some = batch.slice(low, 256)
                 rows = []
                 for doc_id, text in zip(some.column(0).to_pylist(), some.column(1).to_pylist(), strict=True):
-                    ids = np.r_[encoding.encode_to_numpy(text, disallowed_special=()), end].astype("<u4").tobytes()
+                    ids = np.r_[ids_of(text), end].astype("<u4").tobytes()
                     start = 0
                     for length in cuts(len(ids) // 4, lengths):
                         piece = ids[4 * start : 4 * (start + length)]

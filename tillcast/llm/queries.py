@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tillcast.llm import (
     byte_bpe,
+    fill_middle,
     graph_search,
+    language_id,
     language_model,
     lattice_dedup,
     ngram_join,
@@ -22,6 +24,7 @@ from tillcast.llm import (
     quality,
     secret_scan,
     substring_dedup,
+    token_alignment,
 )
 from tillcast.sources.tables import read_table
 
@@ -135,3 +138,30 @@ def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learned from documents not held out."""
+    return language_id.languages(read_table(spark, sf_dir, "documents"), one_of(5, 0))
+
+
+def middle_last_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its middle last, and rebuilt from that."""
+    found = fill_middle.rearranged(fill_middle.with_line_index(read_table(spark, sf_dir, "documents")))
+    whole = fill_middle.restored(F.col("output"), F.col("form"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(whole, 256).alias("restored_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    index = token_alignment.alignment_index(
+        read_table(spark, sf_dir, "documents"),
+        byte_bpe.Codec(spark, tokenizer_file("byte_bpe_50k.tiktoken")),
+        token_alignment.Pieces(spark, tokenizer_file("piece_bpe_32k.model")),
+        groups=digest,
+    )
+    return token_alignment.document_scores(index).withColumnRenamed("groups", "groups_sha256")
