@@ -2,6 +2,9 @@ import datetime as dt
 import os
 import time
 
+import numpy as np
+import pytest
+
 from tillcast.model.state import state_from_tables
 from tillcast.plans.features import build_features
 from tillcast.plans.serving import score_requests
@@ -57,6 +60,32 @@ def test_features_stream_survives_restart(spark, tmp_path):
         sorted(daily_totals(clean_sales(both)).collect())
 
 
+def test_a_batch_gives_only_rows_that_look_back_on_changed_days():
+    held = np.array([(d, d % 9, 0) for d in range(0, 400, 2)], jobs.DAY)
+    days, changed = jobs.merged_days(held, np.array([(101, 3.0, 1), (101, 2.0, 0), (300, 1.0, 1)], jobs.DAY))
+    assert len(days) == 201 and days["units"][changed].tolist() == [5.0, 300 % 9 + 1]
+    rows = jobs.reached_rows(days, changed)
+    assert len(rows) == 2 * 29
+    before, after = (jobs.reached_rows(d, np.arange(len(d))) for d in (held, days))
+    same = after.merge(before, how="left", indicator=True)["_merge"] == "both"
+    assert set(after["date"][~same]) <= set(rows["date"])
+
+
+@pytest.mark.parametrize("with_features", [False, True])
+def test_table_of_changes_starts_anew(spark, tmp_path, monkeypatch, with_features):
+    monkeypatch.setattr(jobs, "PERIOD", 2)
+    early, late = made_up_units(spark)
+    folder, table, ckpt = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "c")
+    parts = [*early.randomSplit([0.5, 0.5], seed=1), *late.randomSplit([0.5, 0.5], seed=1), late]
+    for i, part in enumerate(parts):
+        write_file(part, folder, time.time() - 1000 + i)
+        jobs.stream_store_days(jobs.raw_units_stream(spark, folder), table, ckpt, with_features)
+    whole = early.unionByName(late).unionByName(late)
+    assert sorted(jobs.read_stream_totals(spark, table).collect()) == sorted(daily_totals(clean_sales(whole)).collect())
+    if with_features:
+        assert sorted(jobs.read_stream_features(spark, table).collect()) == sorted(build_features(whole).collect())
+
+
 def test_audit_stream_counts_each_row_once(spark, tmp_path):
     early, late = made_up_units(spark)
     folder, table, ckpt = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "c")

@@ -4,17 +4,20 @@ Each job reads a folder that receives new files, keeps its progress in a
 checkpoint folder and writes a table, so a stopped job restarts where it
 left off without losing or repeating input:
 
-- store-day totals and features: a stateful aggregate (no watermark, so no
-  row is ever dropped for being late) emits the new absolute totals of the
-  store-days a batch touched; each batch upserts them into a totals table
-  partitioned by store and, for features, recomputes the touched stores'
-  features. Writing absolute values makes a replayed batch harmless;
+- store-day totals: a stateful aggregate (no watermark, so no row is ever
+  dropped for being late) gives the new totals of the store-days that a batch
+  touches;
+- store-day features: each store's days are kept as state. A batch changes some
+  of them and gives only the rows whose lags or means reach a changed day;
 - cleaning audit: one running global aggregate, rewritten each batch;
 - request scoring: stateless; responses are appended by the exactly-once
   file sink;
 - upload ingest: every arriving CSV file is split into lines, validated and
   added to the upload table, one load for each micro-batch.
 
+Totals and features go to a table of changes, where the newest row of a store
+and day counts. A batch that a restart repeats replaces its own changes.
+
 ``run_until_caught_up`` drives a job with an ``availableNow`` trigger: it
 processes everything present, in as many micro-batches as the source's
 per-batch limit gives, and stops.
@@ -22,33 +25,34 @@ per-batch limit gives, and stops.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tillcast.functions.calendar import day_of_week, month_of_year
 from tillcast.model.state import ModelState
 from tillcast.operators.cleaning import audit_columns, clean_sales, finish_audit
-from tillcast.operators.windows import drop_incomplete, window_features
+from tillcast.operators.windows import drop_incomplete
 from tillcast.plans.serving import score_requests
 from tillcast.plans.uploads import finished_loads, write_load
 from tillcast.schemas import FEATURE_COLUMNS, FEATURES_SCHEMA, RAW_UNITS_SCHEMA
-from tillcast.session import cut_lineage, path_exists, ship_code
+from tillcast.session import path_exists, ship_code
 from tillcast.sources.feed import checked_lines
 
-TOTALS_SCHEMA = T.StructType(
-    [
-        T.StructField("date", T.DateType()),
-        T.StructField("total_units", T.DoubleType()),
-        T.StructField("any_promo", T.IntegerType()),
-        T.StructField("store_id", T.LongType()),
-    ]
-)
-# Stored features: partitioned by store, so the store column comes last.
-STORED_FEATURES_SCHEMA = T.StructType(
-    [f for f in FEATURES_SCHEMA.fields if f.name != "store_id"]
-    + [T.StructField("store_id", T.LongType())]
-)
+CHANGES_SCHEMA = T.StructType([*FEATURES_SCHEMA.fields, T.StructField("batch", T.LongType())])
+#: Batches after which a table of changes starts anew with all its rows.
+PERIOD = 100
+#: A day of a store's state; dates count days from 1970.
+DAY = np.dtype([("date", "<i4"), ("units", "<f8"), ("promo", "<i4")])
+#: Days that the longest mean looks back.
+LONGEST_LOOK = 28
 RESPONSE_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.StringType()),
@@ -116,39 +120,22 @@ def upload_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
     )
 
 
-def _read_totals(spark: SparkSession, path: str) -> DataFrame | None:
+def newest_rows(spark: SparkSession, table_path: str, period: int) -> DataFrame:
+    """The newest row of every store and day in one period's changes."""
+    path = f"{table_path}/period={period}"
     if not path_exists(spark, path):
-        return None
-    return spark.read.schema(TOTALS_SCHEMA).parquet(path)
-
-
-def _replace_stores(df: DataFrame, path: str) -> None:
-    (
-        df.repartition("store_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("store_id")
-        .parquet(path)
-    )
+        return spark.createDataFrame([], FEATURES_SCHEMA)
+    changes = spark.read.schema(CHANGES_SCHEMA).option("basePath", path).parquet(path)
+    row = F.struct(*FEATURE_COLUMNS)
+    return changes.groupBy("store_id", "date").agg(F.max_by(row, "batch").alias("row")).select("row.*")
 
 
-def upsert_totals(updated: DataFrame, totals_path: str) -> DataFrame | None:
-    """Replace the updated store-days' totals, rewriting only their stores.
-    Returns the touched stores' full totals, or None for an empty batch."""
-    spark = updated.sparkSession
-    stores = cut_lineage(updated.select("store_id").distinct())
-    if stores.isEmpty():
-        return None
-    current = _read_totals(spark, totals_path)
-    merged = updated.select("store_id", "date", "total_units", "any_promo")
-    if current is not None:
-        kept = current.join(stores, "store_id", "left_semi").join(
-            merged.select("store_id", "date"), ["store_id", "date"], "left_anti"
-        )
-        merged = kept.unionByName(merged)
-    merged = cut_lineage(merged)
-    _replace_stores(merged, totals_path)
-    return merged
+def read_store_days(spark: SparkSession, table_path: str) -> DataFrame:
+    """All store-days of a table that ``stream_store_days`` keeps."""
+    period = 0
+    while path_exists(spark, f"{table_path}/period={period + 1}/batch={(period + 1) * PERIOD}/_SUCCESS"):
+        period += 1
+    return newest_rows(spark, table_path, period)
 
 
 def store_day_totals(raw: DataFrame) -> DataFrame:
@@ -159,27 +146,111 @@ def store_day_totals(raw: DataFrame) -> DataFrame:
     )
 
 
+def batch_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Totals of the store-days in each batch of rows, so that a store with many
+    rows sends few of them to the task that keeps its state."""
+    for batch in batches:
+        totals = pa.Table.from_batches([batch]).group_by(["store_id", "date"]).aggregate([("units", "sum"), ("promo", "max")])
+        yield from totals.rename_columns(["store_id", "date", "units", "promo"]).to_batches()
+
+
+def merged_days(held: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The days of ``held`` and ``new`` together, by date, and where those of
+    ``new`` are. A date may occur more than once in ``new``."""
+    every = np.concatenate([held, new])
+    dates, place = np.unique(every["date"], return_inverse=True)
+    days = np.zeros(len(dates), DAY)
+    days["date"] = dates
+    np.add.at(days["units"], place, every["units"])
+    np.maximum.at(days["promo"], place, every["promo"])
+    return days, np.unique(place[len(held) :])
+
+
+def reached_rows(days: np.ndarray, changed: np.ndarray) -> pd.DataFrame:
+    """Features of the changed days and of the later ones that look back on them."""
+    reached = np.unique((changed[:, None] + np.arange(LONGEST_LOOK + 1)).ravel())
+    reached = reached[reached < len(days)]
+    units = np.r_[np.zeros(LONGEST_LOOK), days["units"]]  # day i is at i + LONGEST_LOOK
+
+    def lag(n: int) -> np.ndarray:
+        return np.where(reached >= n, units[reached + LONGEST_LOOK - n], np.nan)
+
+    def mean(n: int) -> np.ndarray:
+        total = sum(units[reached + LONGEST_LOOK - back] for back in range(n, 0, -1))
+        return np.where(reached > 0, total / np.clip(reached, 1, n), np.nan)
+
+    return pd.DataFrame(
+        {
+            "date": days["date"][reached].astype("datetime64[D]").astype(object),
+            "total_units": days["units"][reached],
+            "any_promo": days["promo"][reached],
+            "lag_1": lag(1),
+            "lag_7": lag(7),
+            "roll_mean_7": mean(7),
+            "roll_mean_28": mean(LONGEST_LOOK),
+        }
+    )
+
+
+def changed_features(raw: DataFrame) -> DataFrame:
+    """Store-days of a raw units stream whose features a batch changes."""
+
+    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        part = pd.concat(list(parts))
+        new = np.zeros(len(part), DAY)
+        new["date"] = part["date"].to_numpy("datetime64[D]").astype(np.int32)
+        new["units"], new["promo"] = part["units"], part["promo"]
+        held = np.frombuffer(state.get[0], DAY) if state.exists else np.zeros(0, DAY)
+        days, changed = merged_days(held, new)
+        state.update((days.tobytes(),))
+        rows = reached_rows(days, changed)
+        rows.insert(0, "store_id", key[0])
+        yield rows
+
+    ship_code()
+    kept = clean_sales(raw).select(
+        "store_id", "date", F.col("units_sold").alias("units"), F.col("promo_flag").alias("promo")
+    )
+    values = "total_units double, any_promo int, lag_1 double, lag_7 double, roll_mean_7 double, roll_mean_28 double"
+    changed = (
+        kept.mapInArrow(batch_totals, "store_id long, date date, units double, promo int")
+        .groupBy("store_id")
+        .applyInPandasWithState(
+            update, f"store_id long, date date, {values}", "days binary", "update", GroupStateTimeout.NoTimeout
+        )
+    )
+    looks = [F.when(~F.isnan(name), F.col(name)).alias(name) for name in FEATURE_COLUMNS[6:]]
+    return changed.select(
+        "store_id", "date", "total_units", "any_promo",
+        day_of_week(F.col("date")).alias("dow"), month_of_year(F.col("date")).alias("month"), *looks,
+    )
+
+
 def stream_store_days(
     raw: DataFrame, table_path: str, checkpoint: str, with_features: bool = False
 ) -> None:
-    """Keep ``<table_path>/totals`` (and ``/features``) current from a raw
-    units stream, until the input present now is consumed."""
-    totals_path = f"{table_path}/totals"
-    features_path = f"{table_path}/features"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        # The batch's changed totals are read several times below; keep
-        # them rather than re-running the stateful aggregate for each read.
-        batch = batch.persist()
-        try:
-            touched = upsert_totals(batch, totals_path)
-            if with_features and touched is not None:
-                _replace_stores(drop_incomplete(window_features(touched)), features_path)
-        finally:
-            batch.unpersist()
-
+    """Keep the totals, and on request the features, of all store-days current
+    in ``table_path`` from a raw units stream, until the input present now is
+    consumed.
+
+    Every ``PERIOD`` batches the table starts anew with all its rows, so that
+    readers never need more than one period's changes. Earlier periods stay
+    until whoever runs the job removes them.
+    """
+
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        period, place = divmod(batch_id, PERIOD)
+        rows = changed
+        if period and not place:
+            changed.persist()
+            held = newest_rows(changed.sparkSession, table_path, period - 1)
+            rows = held.join(changed, ["store_id", "date"], "left_anti").unionByName(changed, allowMissingColumns=True)
+        rows.write.mode("overwrite").parquet(f"{table_path}/period={period}/batch={batch_id}")
+        changed.unpersist()
+
+    changed = changed_features(raw) if with_features else store_day_totals(raw)
     writer = (
-        store_day_totals(raw).writeStream.outputMode("update")
+        changed.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(apply)
     )
@@ -187,15 +258,11 @@ def stream_store_days(
 
 
 def read_stream_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    totals = _read_totals(spark, f"{table_path}/totals")
-    return totals.select("store_id", "date", "total_units", "any_promo")
+    return read_store_days(spark, table_path).select("store_id", "date", "total_units", "any_promo")
 
 
 def read_stream_features(spark: SparkSession, table_path: str) -> DataFrame:
-    path = f"{table_path}/features"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], FEATURES_SCHEMA)
-    return spark.read.schema(STORED_FEATURES_SCHEMA).parquet(path).select(*FEATURE_COLUMNS)
+    return drop_incomplete(read_store_days(spark, table_path)).select(*FEATURE_COLUMNS)
 
 
 def stream_cleaning_audit(raw: DataFrame, table_path: str, checkpoint: str) -> None:
