@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.validation import validate_requests
 from tillcast.plans import serving as S
+from tillcast.plans.forecasting import deployed_state
 from tillcast.schemas import FEATURE_ORDER, INT_FEATURES
 from tillcast.sources.requests import parse_requests
 
@@ -114,6 +115,46 @@ def test_made_up_requests(spark):
     assert "not an object" in got["12"].error
 
 
+def test_odd_json_is_judged_by_its_fields(spark):
+    # Made-up records and bodies: each has the value that field "dow" and then "lag_1" should take.
+    fields = {
+        "1e7": (10_000_000, 1e7), '"1e7"': (None, 1e7), '"1.0E7"': (None, 1e7), "3.0": (3, 3.0), '" 5.0\\t"': (5, 5.0),
+        "1.5": (None, 1.5), "1.5e1": (15, 15.0), "1e-7": (None, 1e-7), "3e9": (None, 3e9), "true": (None, None),
+        '"5d"': (None, None), "{}": (None, None), "[1]": (None, None), "null": (None, None), '""': (None, None),
+        '"+4"': (4, 4.0), '".5"': (None, 0.5), '"1e999"': (None, None), '"Infinity"': (None, None), "-0": (0, 0.0),
+    }
+    whole = [[value] for value in fields.values()]
+    bodies = ['{"history": [{"x": 1, "dow": %s, "x": 2, "lag_1": %s}]}' % (text, text) for text in fields]
+    more = {
+        '{"a": 1, "a": 2, "history": [{"dow": 1}], "digest": [3]}': [(1, None)],
+        '{"history": [{"dow": 1}, 5, "{}", null, [1], {"lag_1": 2}]}': [(1, None), None, None, None, None, (None, 2.0)],
+        '{"history": []}': [], ' \n{"history": []}\t': [], '{"history": []} x': None, '{"history": []}] {"a": 1}': None,
+        '{"history": []}, {"history": []}': None, '[{"history": []}]': None, '{"history": {}}': None, '{"history": null}': None,
+        "{'history': []}": None, '"{}"': None, "": None, "{}": None, '{"history": [{"dow": 1}]': None, "7": None,
+    }
+    bodies, whole = [*bodies, *more, None], [*whole, *more.values(), None]
+    rows = [(str(i), None, body) for i, body in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "request_id string, received_at timestamp, body string")
+    found = {int(r.request_id): r for r in parse_requests(df).collect()}
+    for i, want in enumerate(whole):
+        history = found[i].history
+        got = None if history is None else [r if r is None else (r.dow, r.lag_1) for r in history]
+        assert (got, found[i].n_records) == (want, None if want is None else len(want)), bodies[i]
+
+
+def test_odd_numbers_and_keys_are_scored(spark, sf0001):
+    record = json.dumps({f: 1 for f in FEATURE_ORDER})
+    # Made-up bodies: the plain request, and the same one written in odd ways.
+    odd = record.replace('"dow": 1', '"dow": 1e0, "x": 1, "x": 2')
+    bodies = ['{"history": [%s]}' % ", ".join([r] * 14) for r in (record, odd)]
+    bodies.append('{"a": 1, "a": [], ' + bodies[0][1:])
+    rows = [(str(i), None, body) for i, body in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "request_id string, received_at timestamp, body string")
+    assert all(r.valid for r in validate_requests(parse_requests(df)).collect())
+    scored = S.score_requests(df, deployed_state(spark, sf0001)).collect()
+    assert len({r.predicted_units_next_day for r in scored}) == 1 and scored[0].error is None
+
+
 def test_batch_scoring_one_row_per_request(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/forecast_requests.parquet")
     out = S.request_batch_scoring(spark, sf001)
