@@ -46,12 +46,8 @@ def double_of(text):
         return None
 
 
-def data_lines(rows, blank_after_trim=True):
-    for r in rows:
-        body = r.line[:-1] if r.line.endswith("\r") else r.line
-        blank = body.strip(" ") == "" if blank_after_trim else body == ""
-        if r.line_no > 1 and not blank:
-            yield r
+def data_lines(rows):
+    return [r for r in rows if r.line_no > 1 and r.line.strip()]
 
 
 def reference_typed(rows):
@@ -110,12 +106,20 @@ def test_inferred_scan_types_and_text(spark, sf001):
     out = scan_inferred(lines)
     assert [f.dataType.simpleString() for f in out.schema.fields[2:]] == ["string"] * 5
     rows = {(r.feed_file, r.line_no): r for r in out.collect()}
-    for r in data_lines(lines.collect(), blank_after_trim=False):
+    for r in data_lines(lines.collect()):
         c = split_cells(r.line, trim=False) + [None] * 5
         want = tuple(None if v == "" else v for v in c[:5])
         assert tuple(rows[(r.feed_file, r.line_no)])[2:] == want
 
 
+def test_lines_of_white_space_are_skipped(spark):
+    lines = ["date,store_id,sku_id,units_sold,promo_flag", "", "  ", "\t", " \r", ",,,,", "2025-01-01,1,2,3,0"]
+    rows = [("a.csv", i, line, None) for i, line in enumerate(lines, start=1)]
+    df = spark.createDataFrame(rows, "feed_file string, line_no long, line string, uploaded_at timestamp")
+    for scan in (scan_inferred, scan_typed):
+        assert sorted(r.line_no for r in scan(df).collect()) == [6, 7]
+
+
 def test_inferred_types_narrow_when_clean(spark):
     # Made-up upload with clean cells only.
     lines = spark.createDataFrame(

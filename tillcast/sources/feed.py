@@ -54,11 +54,9 @@ def parse_long(text: Column) -> Column:
     return F.when(text.rlike(INT_TEXT), text.try_cast("bigint"))
 
 
-def data_lines(lines: DataFrame, blank_after_trim: bool = True) -> DataFrame:
-    """Lines other than each file's header and its blank lines."""
-    body = without_cr(F.col("line"))
-    blank = F.trim(body) == "" if blank_after_trim else body == ""
-    return lines.filter((F.col("line_no") > 1) & ~blank)
+def data_lines(lines: DataFrame) -> DataFrame:
+    """Lines other than each file's header and those of only white space."""
+    return lines.filter((F.col("line_no") > 1) & F.col("line").rlike(r"\S"))
 
 
 def scan_typed(lines: DataFrame) -> DataFrame:
@@ -111,7 +109,7 @@ def scan_inferred(lines: DataFrame, names: Sequence[str] = FEED_COLUMNS) -> Data
     """Rows with column types inferred over all files together. Cells are
     not trimmed; empty and missing cells are null; extra cells ignored."""
     split = cells(F.col("line"))
-    raw = data_lines(lines, blank_after_trim=False).select(
+    raw = data_lines(lines).select(
         "feed_file",
         "line_no",
         *[
