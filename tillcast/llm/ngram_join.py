@@ -25,6 +25,8 @@ from tillcast.llm.words import WordHashes, binaries, mixed, ngram_hashes, with_t
 from tillcast.session import cut_lineage, ship_code
 
 BINS = 64
+#: Steps of the longest paths.
+STEPS = 2
 
 
 def shared_in_run(levels: int) -> float:
@@ -113,60 +115,55 @@ def similar_sets(threshold: float):
     return similar
 
 
-def document_sets(docs: DataFrame, n: int, threshold: float, runs: int, levels: int) -> DataFrame:
-    """Per document with words: a digest of its set, its size and sketch, and
-    its paths of each length with the path that each extends."""
-    paths = ["path0 array<long>", *[f"path{i} array<long>, parent{i} array<long>" for i in range(1, levels)]]
-    columns = ["id long", "same binary", "size long", "sketch binary", *paths]
+def steps_after(paths: np.ndarray, tokens: np.ndarray, threshold: float) -> list[np.ndarray]:
+    """The paths one step longer than each of ``paths``."""
+    longer, parents = chosen(paths, tokens, threshold)
+    order = np.argsort(parents, kind="stable")
+    ends = np.searchsorted(parents[order], np.arange(1, len(paths)))
+    return np.split(longer[order].view(np.int64), ends)
+
+
+def document_sets(docs: DataFrame, n: int, threshold: float, runs: int) -> DataFrame:
+    """Per document with words: a digest of its set, its size and sketch, its
+    paths of one step, and for each of them those of two."""
+    kinds = {"id": pa.int64(), "same": pa.binary(), "size": pa.int64(), "sketch": pa.binary(),
+             "paths": pa.list_(pa.int64()), "longer": pa.list_(pa.list_(pa.int64()))}
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         seeds = mixed(np.arange(1, runs + 1, dtype=np.uint64))
         for batch in batches:
-            out: list[list] = [[] for _ in range(3 + 2 * levels)]
+            rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 tokens = ngram_set(text, known, n)
-                if not len(tokens):
-                    continue
-                row = [doc_id, blake2b(tokens.tobytes(), digest_size=16).digest(), len(tokens), sketch(tokens)]
-                path, _ = chosen(seeds, tokens, threshold)
-                row.append(path.view(np.int64))
-                for _ in range(1, levels):
-                    longer, parent = chosen(path, tokens, threshold)
-                    row += [longer.view(np.int64), path[parent].view(np.int64)]
-                    path = longer
-                for column, value in zip(out, row, strict=True):
-                    column.append(value)
-            kinds = [pa.int64(), pa.binary(), pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * (2 * levels - 1)]
+                if len(tokens):
+                    paths, _ = chosen(seeds, tokens, threshold)
+                    same = blake2b(tokens.tobytes(), digest_size=16).digest()
+                    longer = steps_after(paths, tokens, threshold) if len(paths) else []
+                    rows.append((doc_id, same, len(tokens), sketch(tokens), paths.view(np.int64), longer))
+            columns = zip(*rows, strict=True) if rows else [()] * len(kinds)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(out, kinds, strict=True)],
-                names=[c.split()[0] for c in ", ".join(columns).split(", ")],
+                [pa.array(column, kind) for column, kind in zip(columns, kinds.values(), strict=True)], names=list(kinds)
             )
 
-    return with_text(docs.where("doc_id is not null"), "doc_id").mapInArrow(sets, ", ".join(columns))
-
-
-def buckets(sets: DataFrame, levels: int, bucket_rows: int) -> DataFrame:
-    """Rows ``(bucket, id, size, sketch)``: a path's bucket if it is small,
-    else those of the longer paths; the longest paths' buckets as they are."""
-    found, large = None, None
-    for level in range(levels):
-        kept = ("id", "size", "sketch")
-        if large is None:
-            rows = sets.select(F.explode("path0").alias("bucket"), *kept)
-        else:
-            step = F.explode(F.arrays_zip(f"path{level}", f"parent{level}")).alias("step")
-            rows = sets.select(step, *kept).select(
-                F.col(f"step.path{level}").alias("bucket"), F.col(f"step.parent{level}").alias("parent"), *kept
-            )
-            rows = rows.join(large.withColumnRenamed("bucket", "parent"), "parent", "left_semi").drop("parent")
-        if level < levels - 1:
-            large = cut_lineage(rows.groupBy("bucket").count().where(F.col("count") > bucket_rows).select("bucket"))
-            rows = rows.join(large, "bucket", "left_anti").withColumn("last", F.lit(False))
-        else:
-            rows = rows.withColumn("last", F.lit(True))
-        found = rows if found is None else found.unionByName(rows)
-    return found
+    return with_text(docs.where("doc_id is not null"), "doc_id").mapInArrow(
+        sets, "id long, same binary, size long, sketch binary, paths array<long>, longer array<array<long>>"
+    )
+
+
+def buckets(sets: DataFrame, bucket_rows: int) -> DataFrame:
+    """Rows ``(bucket, id, size, sketch, last)``: the bucket of each path of one
+    step if it is small, else those of the two-step paths that go on from it,
+    which are ``last``."""
+    path = F.explode(F.arrays_zip("paths", "longer")).alias("path")
+    rows = sets.select(path, "id", "size", "sketch").select(
+        F.col("path.paths").alias("bucket"), F.col("path.longer").alias("longer"), "id", "size", "sketch"
+    )
+    large = rows.groupBy("bucket").count().where(F.col("count") > bucket_rows)
+    large = cut_lineage(large.select("bucket", F.lit(True).alias("last")))
+    marked = rows.join(large, "bucket", "left").withColumn("last", F.coalesce("last", F.lit(False)))
+    into = F.when(F.col("last"), F.col("longer")).otherwise(F.array("bucket"))
+    return marked.select(F.explode(into).alias("bucket"), "id", "size", "sketch", "last")
 
 
 def similar_documents(
@@ -174,7 +171,6 @@ def similar_documents(
     n: int = 5,
     threshold: float = 0.8,
     recall: float = 0.99999,
-    levels: int = 2,
     bucket_rows: int = 256,
 ) -> DataFrame:
     """``(doc_id, class_id, n_links, kept)`` for each document of ``docs``.
@@ -189,8 +185,8 @@ def similar_documents(
     with nothing; one of fewer than ``n`` words only with texts of the same words.
     """
     ship_code()
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - shared_in_run(levels)))
-    sets = stored(document_sets(docs, n, threshold, runs, levels), "ngram-sets")
+    runs = math.ceil(math.log(1 - recall) / math.log(1 - shared_in_run(STEPS)))
+    sets = stored(document_sets(docs, n, threshold, runs), "ngram-sets")
     copies = sets.select("id", "same").distinct().groupBy("same").agg(
         F.min("id").alias("first"), F.count("*").alias("copies")
     )
@@ -198,7 +194,7 @@ def similar_documents(
     firsts = copies.select(F.col("first").alias("id"), "same")
     single = sets.join(firsts, ["id", "same"], "left_semi").dropDuplicates(["id", "same"])
 
-    found = buckets(stored(single.drop("same"), "ngram-single"), levels, bucket_rows)
+    found = stored(buckets(stored(single.drop("same"), "ngram-single"), bucket_rows), "ngram-buckets")
     near = similar_sketches(threshold)
     small = found.where("not last").withColumnRenamed("bucket", "block")
     maybe = links_in_blocks(small, near).unionByName(

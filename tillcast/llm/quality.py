@@ -104,6 +104,7 @@ def fitted(labelled: DataFrame, shards: int, rounds: int) -> np.ndarray:
             encoded.repartitionById(shards, "shard").sortWithinPartitions("order")
             .mapInArrow(learn, "learned long, z binary, n binary").collect()
         )  # one state for each shard, of a size set by BITS
+        sent.destroy()
         if not states:
             break
         share = np.array([state.learned for state in states]) / sum(state.learned for state in states)
