@@ -31,6 +31,8 @@ from tillcast.session import ship_code
 
 PREFIX = 20
 LAST = (1 << 63) - 1
+#: Bound on the number of prefixes that are sent to all tasks.
+COMMON = 10_000
 
 
 def prefix_starts(prefixes: np.ndarray, window: int) -> np.ndarray:
@@ -60,6 +62,21 @@ def with_prefixes(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(choose, "id long, text_id binary, prefixes array<long>")
 
 
+def with_repeats(single: DataFrame, shared: DataFrame) -> DataFrame:
+    """The rows of ``single`` whose prefix is ``shared``, and whether it is heavy.
+
+    Prefixes with more than a ``COMMON`` th of all shared rows, of which there
+    are fewer than ``COMMON``, are marked where their rows are, so that no task
+    has to take in all rows of a common passage.
+    """
+    total = shared.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    common = F.col("count") * COMMON > total
+    marks = F.broadcast(shared.where(common).select("prefix", "heavy"))
+    marked = stored(single.join(marks, "prefix", "left"), "prefixes-marked")
+    others = marked.where("heavy IS NULL").drop("heavy").join(shared.where(~common).select("prefix", "heavy"), "prefix")
+    return marked.where("heavy IS NOT NULL").unionByName(others)
+
+
 def suffixes(texts: DataFrame, window: int) -> DataFrame:
     """Suffixes of ``texts`` ``(id, text_id, text, repeated, heavy)`` whose
     prefix is ``repeated``: neighbours with one prefix as a row, with all their
@@ -162,10 +179,10 @@ def without_repeats(docs: DataFrame, window: int = 50, group_rows: int = 50_000)
         single.groupBy("prefix")
         .agg(F.count("*").alias("count"), F.min("id").alias("low"), F.max("id").alias("high"))
         .where("low < high")
-        .select("prefix", (F.col("count") > group_rows).alias("heavy"))
+        .select("prefix", "count", (F.col("count") > group_rows).alias("heavy"))
     )
     wanted = (
-        single.join(shared, "prefix")
+        with_repeats(single, stored(shared, "prefixes-shared"))
         .groupBy("text_id", "id")
         .agg(F.collect_set("prefix").alias("repeated"), F.collect_set(F.when(F.col("heavy"), F.col("prefix"))).alias("heavy"))
     )
