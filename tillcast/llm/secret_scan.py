@@ -38,6 +38,10 @@ ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 
 ESCAPED = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
+#: Characters that can end an escape.
+HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
+#: Escapes within escapes that are decoded one layer at a time; deeper ones are decoded at once.
+STEPS = 6
 #: Lines of base64; a short last one has its line to itself, as words of a sentence have not.
 BASE64 = re.compile(
     r"[A-Za-z0-9+/_-]{16,}+(?:\r?\n[\t\x20>]*+[A-Za-z0-9+/_-]{16,}+)*+"
@@ -167,6 +171,33 @@ def unescaped(text: str, escapes: re.Pattern, decode: Callable[[str], str]) -> t
     return "".join([*parts, text[done:]]), place
 
 
+def escape_at_end(out: list[str]) -> int:
+    """Length of the escape that ``out`` ends with, or 0."""
+    for mark, digits in (("%", 2), ("\\x", 2), ("\\u", 4)):
+        length = len(mark) + digits
+        if "".join(out[-length:-digits]) == mark and HEX_DIGITS.issuperset(out[-digits:]):
+            return length
+    return 0
+
+
+def unfolded(text: str) -> tuple[str, Place]:
+    """``text`` with its escapes decoded, and those that come out of them, in
+    one pass, and what maps spans there back to it."""
+    out, starts, ends = [], [], []
+    for at, char in enumerate(text):
+        out.append(char)
+        starts.append(at)
+        ends.append(at + 1)
+        while out[-1] in HEX_DIGITS and (length := escape_at_end(out)):
+            code = int("".join(out[-length:]).lstrip("%\\xu"), 16)
+            start = starts[-length]
+            del out[-length:], starts[-length:], ends[-length:]
+            out.append("\ufffd" if 0xD800 <= code < 0xE000 else chr(code))
+            starts.append(start)
+            ends.append(at + 1)
+    return "".join(out), lambda start, end: (starts[start], ends[end - 1])
+
+
 def base64_blocks(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
     """Runs of base64 and their spans: each line by itself, and lines of one
     width joined with the shorter one after them. As text may stand before the
@@ -193,11 +224,19 @@ def base64_blocks(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
             first = last if last > first and widths[last] < widths[first] else last + 1
 
 
-def unescaped_layers(text: str) -> Iterator[tuple[str, Place]]:
-    """``text`` without its escapes, and what maps spans there to those of ``text``."""
-    if "%" in text and ESCAPED.search(text):
+def unescaped_layers(text: str, steps: int) -> Iterator[tuple[str, Place]]:
+    """``text`` without its escapes, and what maps spans there to those of
+    ``text``. After ``STEPS`` such ``steps`` all that is left is decoded at once,
+    so that the work grows with a text's length and not with its depth."""
+    percent = "%" in text and ESCAPED.search(text)
+    unicode = ("\\u" in text or "\\x" in text) and UNICODE.search(text)
+    if steps >= STEPS:
+        if percent or unicode:
+            yield unfolded(text)
+        return
+    if percent:
         yield unescaped(text, ESCAPED, from_percent)
-    if ("\\u" in text or "\\x" in text) and UNICODE.search(text):
+    if unicode:
         yield unescaped(text, UNICODE, from_escapes)
 
 
@@ -219,20 +258,21 @@ def texts_of(run: str, most: int) -> Iterator[str | None]:
             yield None if block is None else as_text(block)
 
 
-def texts_within(text: str, most: int) -> Iterator[str | None]:
-    for layer, _ in unescaped_layers(text):
-        yield layer
+def texts_within(text: str, steps: int, most: int) -> Iterator[tuple[str | None, int]]:
+    """The layers right within ``text``, and how often escapes were decoded since the last base64."""
+    for layer, _ in unescaped_layers(text, steps):
+        yield layer, steps + 1
     for run, _ in base64_blocks(text):
-        yield from texts_of(run, most)
+        yield from ((layer, 0) for layer in texts_of(run, most))
 
 
 def kinds_in(run: str, most: int) -> set[str]:
     """Kinds of secrets in all layers of a run of base64. One layer of each
     depth is held at a time, and of those done only digests."""
     kinds, done = set(), set()
-    left = [texts_of(run, most)]
+    left = [((layer, 0) for layer in texts_of(run, most))]
     while left:
-        text = next(left[-1], "")
+        text, steps = next(left[-1], ("", 0))
         if text is None:
             kinds.add(OVERSIZED)
         elif text:
@@ -241,7 +281,7 @@ def kinds_in(run: str, most: int) -> set[str]:
                 digest = blake2b(text.encode()).digest()
                 if digest not in done:
                     done.add(digest)
-                    left.append(texts_within(text, most))
+                    left.append(texts_within(text, steps, most))
         else:
             left.pop()
     return kinds
@@ -264,15 +304,15 @@ def scan(text: str, most: int) -> tuple[list[Span], list[Span], bool]:
 
     # By layer: its spans, and the layers that hold it with what maps spans there.
     spans, uses, known = [spans_in(text)], [[]], {text: 0}
-    left = deque([text])
+    left = deque([(text, 0)])
     while left:
-        layer = left.popleft()
-        for decoded, place in unescaped_layers(layer):
+        layer, steps = left.popleft()
+        for decoded, place in unescaped_layers(layer, steps):
             if decoded not in known:
                 known[decoded] = len(spans)
                 spans.append(spans_in(decoded))
                 uses.append([])
-                left.append(decoded)
+                left.append((decoded, steps + 1))
             uses[known[decoded]].append((known[layer], place))
     rising = [(layer, span) for layer, own in enumerate(spans) for span in own]
     while rising:
