@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 #: Characters before a span in which its context words count.
 CONTEXT = 40
+#: Characters that a match of any kind has at least.
+SHORTEST = 4
+#: Lengths that are added up together to find where matches start.
+BLOCK = 128
 
 
 def digits(value: Column) -> Column:
@@ -114,33 +118,74 @@ KINDS = (
 )
 
 
+def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` reads it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def sums_before(lengths: Column) -> Column:
+    """For each of ``lengths`` the sum of all before it: the sum of whole
+    blocks, then of what its own block holds before it."""
+    blocks = F.sequence(F.lit(0), F.floor(F.size(lengths) / BLOCK).cast("int"))
+    totals = F.transform(blocks, lambda b: total(F.slice(lengths, b * BLOCK + 1, BLOCK)))
+
+    def add(done: Column, block: Column) -> Column:
+        return F.struct((done["at"] + block).alias("at"), F.concat(done["starts"], F.array(done["at"])).alias("starts"))
+
+    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+    return with_value(
+        F.aggregate(totals, none, add)["starts"],
+        lambda starts: F.transform(
+            lengths,
+            lambda _, i: F.get(starts, F.floor(i / BLOCK).cast("int"))
+            + total(F.slice(lengths, i - i % BLOCK + 1, i % BLOCK)),
+        ),
+    )
+
+
+def total(lengths: Column) -> Column:
+    return F.aggregate(lengths, F.lit(0), lambda a, b: a + b)
+
+
 def spans(text: Column, kind: Kind) -> Column:
     """Confirmed spans of ``kind``: name, start, end (exclusive) and score.
 
-    Starts follow from the lengths of the matches and of what lies between.
+    Starts follow from the lengths of the matches and of what lies between,
+    and context from their ends, so that no match reads the text again.
     """
     pattern = F.lit(kind.pattern)
-    between = F.transform(F.split(text, kind.pattern, -1), F.length)
     hits = F.zip_with(
-        F.regexp_extract_all(text, pattern, F.lit(0)), between, lambda value, gap: F.struct(value.alias("value"), gap.alias("gap"))
+        F.regexp_extract_all(text, pattern, F.lit(0)),
+        F.split(text, kind.pattern, -1),
+        lambda value, gap: F.struct(
+            value.alias("value"),
+            F.length(gap).alias("gap"),
+            F.length(value).alias("length"),
+            F.right(gap, F.lit(CONTEXT)).alias("before"),
+            F.right(F.concat(gap, value), F.lit(CONTEXT)).alias("tail"),
+        ),
     )
-    hits = F.filter(hits, lambda hit: hit["value"].isNotNull())
-    none = "array<struct<kind: string, start: int, end: int, value: string>>"
-
-    def place(done: Column, hit: Column) -> Column:
-        start = done["at"] + hit["gap"]
-        end = start + F.length(hit["value"])
-        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), hit["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-
-    placed = F.aggregate(hits, F.struct(F.lit(0).alias("at"), F.array().cast(none).alias("spans")), place)["spans"]
-
-    def scored(span: Column) -> Column:
-        before = F.lower(F.substr(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT))))
-        score = F.lit(kind.score) + F.when(before.rlike(kind.words), 0.2).otherwise(0.0)
-        return F.struct(span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end"), score.alias("score"))
 
-    found = F.transform(F.filter(placed, lambda span: kind.confirm(span["value"])), scored)
+    def placed(hits: Column) -> Column:
+        starts = with_value(F.transform(hits, lambda hit: hit["gap"] + hit["length"]), sums_before)
+        return F.zip_with(hits, starts, lambda hit, at: hit.withField("start", at + hit["gap"]))
+
+    def confirmed(hits: Column) -> Column:
+        def scored(hit: Column, i: Column) -> Column:
+            first = F.greatest(i - CONTEXT // SHORTEST, F.lit(0))
+            earlier = F.array_join(F.transform(F.slice(hits, first + 1, i - first), lambda h: h["tail"]), "")
+            before = F.lower(F.right(F.concat(earlier, hit["before"]), F.lit(CONTEXT)))
+            score = F.lit(kind.score) + F.when(before.rlike(kind.words), 0.2).otherwise(0.0)
+            span = F.struct(
+                F.lit(kind.name).alias("kind"), hit["start"].alias("start"),
+                (hit["start"] + hit["length"]).alias("end"), score.alias("score"),
+            )
+            return F.when(kind.confirm(hit["value"]), span)
+
+        return F.filter(F.transform(hits, scored), lambda span: span.isNotNull())
+
+    # The text after the last match has no value.
+    found = with_value(F.filter(hits, lambda hit: hit["value"].isNotNull()), lambda some: with_value(placed(some), confirmed))
     empty = F.array().cast("array<struct<kind: string, start: int, end: int, score: double>>")
     return F.when(text.contains(kind.sign) & F.regexp_like(text, pattern), found).otherwise(empty)
 
