@@ -8,6 +8,7 @@ import io
 import math
 import os
 import random
+import re
 import tarfile
 import zlib
 from collections import Counter
@@ -56,7 +57,8 @@ def texts():
         (1, base), (2, base), (3, edited(base, 10)), (4, edited(base, 10, 200)), (5, other),
         (6, prose(4, 40) + " " + passage + " " + prose(5, 30)), (7, passage + "\n\t" + prose(6, 90)),
         (8, ""), (9, None), (10, "one two"), (11, "one  two"), (12, "a"), (5, other), (None, passage),
-        (13, "long " * 3000), (14, "é" * 3000),
+        (13, "long " * 3000), (14, "é" * 3000), (15, prose(9, 30) + " long" * 200 + " " + prose(10, 60)), (16, "on and " * 90),
+        (17, "so on and " + "on and " * 60 + prose(11, 9)),
     ]
 
 
@@ -262,6 +264,19 @@ def test_secrets_in_large_compressed_parts():
     assert secret_scan.scan(whole, 1 << 17) == ([], [("oversized", 0, len(whole))], True)
 
 
+def test_secrets_in_deeply_nested_escapes():
+    # An invented credential; every escape but the innermost encodes the start of the next.
+    for start, step, char in (("%", "25", "3D"), ("\\u", "005cu", "003D"), ("%", "5cx25", "3D"), ("\\x", "5cx", "3D")):
+        for depth in (1, 5, 6, 7, 20, 100_000 // len(step)):
+            text = f"see token{start}{step * depth}{char}abcdef12345 here"
+            plain, inner, _ = secret_scan.scan(text, 1 << 25)
+            assert ("assign", 4, len(text) - 5) in plain + inner, (start, depth)
+    inner_first = "token%" + "3%" * 20_000 + "3" * 20_000 + "D"
+    assert secret_scan.unfolded(inner_first.replace("%3", "%33", 1))[0].startswith("token")
+    hidden = base64.b64encode(f"token%{'25' * 50_000}3Dabcdef12345".encode()).decode()
+    assert covered(f"see {hidden} here") >= {hidden}
+
+
 def test_personal_data_checks(spark):
     text = "é email a.b@c.de, IBAN GB82 WEST 1234 5698 7654 32 card 4111-1111-1111-1111 or 4111111111111112 ip 10.0.0.1 300.1.1.1 +1 (555) 555-0100"
     row = personal_data.personal_data(documents(spark, [(1, text), (2, None)])).orderBy("doc_id").collect()
@@ -274,6 +289,18 @@ def test_personal_data_checks(spark):
     assert not any(row[1][kind.name] for kind in personal_data.KINDS)
 
 
+def test_personal_data_by_the_thousand(spark):
+    # Invented addresses; context reaches back over earlier matches.
+    parts = [f"a{i}@b.cd" if i % 7 else f"é e-mail 10.0.0.{i % 256} +1 555 {i:07d}" for i in range(50_000)]
+    text = ", ".join(parts)
+    row = personal_data.personal_data(documents(spark, [(1, text), (2, "host 1.1.1.1 1.1.1.2 1.1.1.3 1.1.1.4 1.1.1.5 1.1.1.6 1.1.1.7")])).orderBy("doc_id").collect()
+    emails = [m.span() for m in re.finditer(r"[a-z0-9]+@b\.cd", text)]
+    assert [(s.start, s.end) for s in row[0].email] == emails
+    assert [s.score > 0.9 for s in row[0].email] == ["e-mail" in text[max(0, start - 40) : start] for start, _ in emails]
+    assert [text[s.start : s.end] for s in row[0].ip] == re.findall(r"10\.0\.0\.[0-9]+", text)
+    assert [round(s.score, 1) for s in row[1].ip] == [0.7] * 5 + [0.5] * 2
+
+
 def test_account_numbers_before_words_and_each_other(spark):
     # Example numbers as printed in descriptions of the format.
     numbers = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "SE4550000000058398257466"]

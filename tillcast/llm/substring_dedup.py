@@ -3,20 +3,22 @@
 A window is a run of words of fixed length; it is removed if its words also
 start somewhere in a document with a smaller doc_id. Every window start is a
 suffix of its text. Suffixes are dealt to groups by a prefix, so that equal
-windows meet, and each group is sorted like the leaves of its part of the
-suffix tree: neighbours that agree on a whole window hang under one deep inner
-node, whose smallest document keeps the passage.
+windows meet. In each group the suffixes are ranked by ever longer beginnings,
+which leads down its part of the suffix tree: those that still share a rank at
+the length of a window hang under one deep inner node, a repeat, and the
+smallest document below that node keeps it.
 
 To keep groups few, the prefix of a window is its run of ``PREFIX`` words with
 the least hash, wherever it lies: equal windows choose the same one, and most
-windows next to each other share theirs. A prefix that occurs once cannot
-repeat and is dropped at once. One that fills more than a group may hold is
-lengthened to the whole window, which leaves a single node for each key.
+windows next to each other share theirs. A prefix that only one document holds
+cannot repeat and is dropped at once. One that fills more than a group may hold
+is lengthened to the whole window, which leaves a single node for each key.
+What repeats within a document is compared once for all its places there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +47,7 @@ def prefix_starts(prefixes: np.ndarray, window: int) -> np.ndarray:
 
 
 def with_prefixes(texts: DataFrame, window: int) -> DataFrame:
-    """``(id, text_id, prefixes)``: the hashes of each text's prefixes, one for
-    each place where a prefix is chosen."""
+    """``(id, text_id, prefixes)``: the distinct hashes of each text's prefixes."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
@@ -54,7 +55,7 @@ def with_prefixes(texts: DataFrame, window: int) -> DataFrame:
             found = []
             for text in batch.column("text").to_pylist():
                 prefixes = ngram_hashes(known.of(text.split()), PREFIX)
-                found.append(prefixes[np.unique(prefix_starts(prefixes, window))].view(np.int64))
+                found.append(np.unique(prefixes[prefix_starts(prefixes, window)]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:2], pa.array(found, pa.list_(pa.int64()))], names=["id", "text_id", "prefixes"]
             )
@@ -77,11 +78,25 @@ def with_repeats(single: DataFrame, shared: DataFrame) -> DataFrame:
     return marked.where("heavy IS NOT NULL").unionByName(others)
 
 
+def places_of(runs: Iterable[tuple[Hashable, int]]) -> Iterator[tuple[Hashable, list[int]]]:
+    """Each distinct run with all its places."""
+    places: dict[Hashable, list[int]] = {}
+    for run, place in runs:
+        places.setdefault(run, []).append(place)
+    return iter(places.items())
+
+
 def suffixes(texts: DataFrame, window: int) -> DataFrame:
     """Suffixes of ``texts`` ``(id, text_id, text, repeated, heavy)`` whose
     prefix is ``repeated``: neighbours with one prefix as a row, with all their
-    words; those of ``heavy`` prefixes one by one, with a hash of the window."""
-    schema = "prefix long, id long, text_id binary, start int, into int, words binary"
+    words; those of ``heavy`` prefixes one by one, with a hash of the window in
+    place of words. Equal ones of a text are one row, with all their ``places``."""
+    kinds = {"prefix": pa.int64(), "id": pa.int64(), "text_id": pa.binary(), "places": pa.list_(pa.int32()), "words": pa.binary()}
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows, strict=True)) or [()] * len(kinds)
+        arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds.values(), strict=True)]
+        return pa.RecordBatch.from_arrays(arrays, names=list(kinds))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
@@ -95,61 +110,64 @@ def suffixes(texts: DataFrame, window: int) -> DataFrame:
                 small = words.astype(np.uint32)
                 first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
                 end = np.r_[first[1:], len(at)]
-                wanted = np.isin(chosen[first], repeated)
                 split = np.isin(chosen[first], heavy)
-                for low, high in zip(first[wanted & ~split].tolist(), end[wanted & ~split].tolist(), strict=True):
-                    run = small[low : high + window - 1].tobytes()
-                    rows.append((int(chosen[low]), i, text_id, low, int(at[low]) - low, run))
+                whole = np.isin(chosen[first], repeated) & ~split
+                ranges = zip(first[whole].tolist(), end[whole].tolist(), strict=True)
+                for run, places in places_of((small[low : high + window - 1].tobytes(), low) for low, high in ranges):
+                    rows.append((int(chosen[places[0]]), i, text_id, places, run))
                 if split.any():
-                    whole = ngram_hashes(words, window).view(np.int64)
-                    for low, high in zip(first[split].tolist(), end[split].tolist(), strict=True):
-                        rows += [(int(whole[s]), i, text_id, s, -1, b"") for s in range(low, high)]
+                    starts = np.flatnonzero(np.repeat(split, end - first))
+                    hashes = ngram_hashes(words, window).view(np.int64)[starts]
+                    for key, places in places_of(zip(hashes.tolist(), starts.tolist(), strict=True)):
+                        rows.append((key, i, text_id, places, None))
                 if len(rows) > 20_000:
-                    yield _suffix_rows(rows, schema)
+                    yield batch_of(rows)
                     rows = []
-            yield _suffix_rows(rows, schema)
+            yield batch_of(rows)
 
-    return texts.mapInArrow(cut, schema)
+    return texts.mapInArrow(cut, "prefix long, id long, text_id binary, places array<int>, words binary")
 
 
-def _suffix_rows(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.binary()]
-    columns = list(zip(*rows, strict=True)) or [()] * 6
-    return pa.RecordBatch.from_arrays(
-        [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)],
-        names=[part.split()[0] for part in schema.split(", ")],
-    )
+def nodes_at(words: np.ndarray, depth: int) -> np.ndarray:
+    """For each suffix of ``words`` with at least ``depth`` of them (two or
+    more), the number of the suffix tree's node that its first ``depth`` words
+    lead to. Each step ranks suffixes by up to twice as many words."""
+    rank = np.unique(words[:-1].astype(np.uint64) << np.uint64(32) | words[1:], return_inverse=True)[1]
+    done = 2
+    while done < depth:
+        step = min(done, depth - done)
+        rank = np.unique(rank[:-step] * (int(rank.max()) + 1) + rank[step:], return_inverse=True)[1]
+        done += step
+    return rank
 
 
 def repeats_in_groups(rows: DataFrame, window: int) -> DataFrame:
-    """``(text_id, start)`` of windows that a smaller document of their group holds."""
+    """``(text_id, starts)`` of windows that a smaller document of their group holds."""
 
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in between_groups(batches, "prefix"):
-            prefix, ids, start, into = (table[c].to_numpy() for c in ("prefix", "id", "start", "into"))
-            words = [np.frombuffer(run, np.uint32) for run in table["words"].to_pylist()]
-            counts = np.array([len(run) - window + 1 for run in words])
-            owner = np.repeat(np.arange(len(words)), counts)
+            ids = table["id"].to_numpy()
+            runs = [np.frombuffer(run, np.uint32) for run in table["words"].to_pylist()]
+            length = np.array([len(run) for run in runs])
+            counts = length - window + 1
+            owner = np.repeat(np.arange(len(runs)), counts)
             step = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-            leaves = np.empty((len(owner), window + 3), np.uint32)
-            leaves[:, :2] = prefix[owner].view(np.uint32).reshape(-1, 2)
-            leaves[:, 2] = into[owner] - step
-            leaves[:, 3:] = np.concatenate([sliding_window_view(run, window) for run in words])
-            keys = leaves.view(np.dtype((np.void, leaves.shape[1] * 4))).ravel()
-            order = np.argsort(keys, kind="stable")
-            leaves = leaves[order]
-            node = np.flatnonzero(np.r_[True, (leaves[1:] != leaves[:-1]).any(axis=1)])
-            least = np.repeat(np.minimum.reduceat(ids[owner][order], node), np.diff(np.r_[node, len(order)]))
-            later = order[ids[owner][order] > least]
+            node = nodes_at(np.concatenate(runs), window)[(np.cumsum(length) - length)[owner] + step]
+            least = np.full(int(node.max()) + 1, LAST)
+            np.minimum.at(least, node, ids[owner])
+            later = ids[owner] > least[node]
+            owner, step = owner[later], step[later]
+            first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]) if len(owner) else owner
+            places = table["places"].combine_chunks().take(pa.array(owner[first])).to_pylist()
+            starts = [np.add.outer(p, s).ravel() for p, s in zip(places, np.split(step, first[1:]), strict=False)]
             yield pa.RecordBatch.from_arrays(
-                [
-                    table["text_id"].combine_chunks().take(pa.array(owner[later])),
-                    pa.array((start[owner] + step)[later].astype(np.int32)),
-                ],
-                names=["text_id", "start"],
+                [table["text_id"].combine_chunks().take(pa.array(owner[first])), pa.array(starts, pa.list_(pa.int32()))],
+                names=["text_id", "starts"],
             )
 
-    return rows.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(sort, "text_id binary, start int")
+    return (
+        rows.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(descend, "text_id binary, starts array<int>")
+    )
 
 
 def without_repeats(docs: DataFrame, window: int = 50, group_rows: int = 50_000) -> DataFrame:
@@ -190,12 +208,12 @@ def without_repeats(docs: DataFrame, window: int = 50, group_rows: int = 50_000)
         suffixes(texts.join(wanted, ["text_id", "id"]).select("id", "text_id", "text", "repeated", "heavy"), window),
         "suffixes",
     )
-    heavy = rows.where("into < 0").select("prefix", "id", "text_id", "start")
+    heavy = rows.where("words is null").select("prefix", "id", "text_id", F.col("places").alias("starts"))
     least = heavy.groupBy("prefix").agg(F.min("id").alias("least"))
-    found = repeats_in_groups(rows.where("into >= 0"), window).unionByName(
-        heavy.join(least, "prefix").where("id > least").select("text_id", "start")
+    found = repeats_in_groups(rows.where("words is not null"), window).unionByName(
+        heavy.join(least, "prefix").where("id > least").select("text_id", "starts")
     )
-    starts = found.groupBy("text_id").agg(F.collect_list("start").alias("starts"))
+    starts = found.groupBy("text_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     marks = first.join(starts, "text_id", "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
