@@ -141,6 +141,23 @@ def windows(text, n):
     return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
 
 
+def test_passages_and_links_against_all_texts(spark, sf0001, texts):
+    first = {}
+    for i in sorted(texts):
+        for window in windows(texts[i], 50):
+            first.setdefault(window, i)
+    for row in queries.repeated_passages(spark, sf0001).collect():
+        words = texts[row.doc_id].encode().split()
+        gone = {p for s in range(len(words) - 49) if first[tuple(words[s : s + 50])] < row.doc_id for p in range(s, s + 50)}
+        assert (row.n_words, row.n_removed) == (len(words), len(gone))
+        assert row.kept_sha256 == sha(b" ".join(word for p, word in enumerate(words) if p not in gone))
+
+    # Texts of fewer than five words link only with equal ones.
+    sets = {i: windows(text, 5) or {tuple(text.encode().split())} - {()} for i, text in texts.items()}
+    links = {i: sum(i != j and bool(a) and len(a & b) >= 0.8 * len(a | b) for j, b in sets.items()) for i, a in sets.items()}
+    assert {r.doc_id: r.n_links for r in queries.similar_documents(spark, sf0001).collect()} == links
+
+
 def test_pipeline_leaves_no_copies_passages_or_secrets(spark, sf001, more_texts):
     encoding = byte_bpe.Codec(spark, queries.tokenizer_file("byte_bpe_50k.tiktoken")).encoding()
     pieces = {}
