@@ -57,6 +57,16 @@ def test_gradients_match_finite_differences():
             assert grads[name][idx] == pytest.approx(numeric, rel=1e-3, abs=1e-7), name
 
 
+def test_kept_arrays_leave_gradients_unchanged():
+    params = lstm.init_params(3, hidden=5, head=4)
+    rng, kept = np.random.default_rng(0), {}
+    for n in (6, 2, 6, 2):
+        x, y = rng.normal(size=(n, 4, 8)).astype(np.float32), rng.normal(size=n).astype(np.float32)
+        loss, grads = lstm.loss_and_grads(params, x, y, 0.2, np.random.default_rng(n), kept)
+        fresh_loss, fresh = lstm.loss_and_grads(params, x, y, 0.2, np.random.default_rng(n))
+        assert loss == fresh_loss and all(np.array_equal(grads[k], fresh[k]) for k in params)
+
+
 def test_kernel_matches_scalar_network(spark, sf001):
     state = P.deployed_state(spark, sf001)
     windows = P.holdout_windows(P.store_day_features_plan(spark, sf001), state).limit(3).collect()
